@@ -13,9 +13,10 @@ constants are literals. The result is one *wide* row per document with an
 array of K scores in class order (classes sorted), from which predictions,
 margins, posteriors and the long form are row-local.
 
-The token table grows with the vocabulary, so it is broadcast only when the
-model's vocabulary size ``V`` (an upper bound of its row count) is below
-``broadcast_max_tokens``. Otherwise occurrences are first folded into term
+The token table grows with the vocabulary, so it is broadcast only when its
+size bound, ``V`` rows (the model's vocabulary size bounds the number of
+counted tokens) of K doubles and a token each, stays under
+``broadcast_max_bytes``. Otherwise occurrences are first folded into term
 frequencies per document and shuffled on ``token``; adaptive execution
 splits a hot token's partition (skew join).
 
@@ -34,7 +35,14 @@ from topicnb.functions import formulas
 from topicnb.operators.training import Model, class_frame
 
 DEFAULT_KEYS = ("file_path", "byte_offset")
-BROADCAST_MAX_TOKENS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# Bytes per broadcast row besides the K doubles: token text and row overhead.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def gains_size_bound(model: Model) -> int:
+    """Upper bound on the bytes of :func:`token_gains` for this model."""
+    return model.vocab_size * (8 * len(model.classes) + _ROW_OVERHEAD_BYTES)
 
 
 def _lit_array(values, kind: str) -> Column:
@@ -120,7 +128,7 @@ def token_gains(model: Model) -> DataFrame:
 
 def score_documents(docs: DataFrame, model: Model, keys: Sequence[str] = DEFAULT_KEYS,
                     carry: Sequence[str] = ("labels",), keep_empty: bool = False,
-                    broadcast_max_tokens: int = BROADCAST_MAX_TOKENS,
+                    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
                     gains: DataFrame | None = None) -> DataFrame:
     """Wide scores: ``(keys..., carry..., n_tokens, scores, predicted, score)``.
 
@@ -137,7 +145,7 @@ def score_documents(docs: DataFrame, model: Model, keys: Sequence[str] = DEFAULT
     occ = explode_tokens(docs, *keys, *carry, F.size("tokens").cast("long").alias("n_tokens"),
                          keep_empty=keep_empty)
     g = [F.col(f"g{i}") for i in range(k)]
-    if model.vocab_size <= broadcast_max_tokens:
+    if gains_size_bound(model) <= broadcast_max_bytes:
         joined = occ.join(F.broadcast(gains), "token", "left")
         sums = [F.sum(x) for x in g]
     else:

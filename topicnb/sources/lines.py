@@ -24,10 +24,26 @@ from pyspark.sql import functions as F
 from topicnb import schemas
 
 
-def read_line_table(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A table stored as a few large row groups scans into fewer tasks than the
+    cluster has cores, and tokenizing is CPU-bound, so such a scan is
+    redistributed round-robin. A scan that already has enough splits, as any
+    large input does, is returned unchanged and costs no shuffle.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def read_line_table(spark: SparkSession, path: str | Sequence[str],
+                    min_partitions: int | None = None) -> DataFrame:
     """Read a line table (Parquet) with its explicit schema."""
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schemas.LINES).parquet(*paths)
+    return spread(spark.read.schema(schemas.LINES).parquet(*paths), min_partitions)
 
 
 def running_totals(df: DataFrame, group: str, order: Sequence[str | Column],

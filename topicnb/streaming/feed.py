@@ -28,6 +28,7 @@ from topicnb.operators.scoring import score_documents, token_gains
 from topicnb.operators.training import Model
 from topicnb.sources import store
 from topicnb.sources.corpus import with_tokens
+from topicnb.sources.lines import spread
 
 FEED_PREDICTIONS = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -79,7 +80,7 @@ def prepare_gains(model: Model, folder: str) -> DataFrame:
 
 
 def score_feed_batch(batch: DataFrame, model: Model, gains: DataFrame | None = None) -> DataFrame:
-    docs = with_tokens(batch)
+    docs = with_tokens(spread(batch))
     wide = score_documents(docs, model, keys=("doc_id",), carry=("published_at", "labels"),
                            gains=gains)
     return wide.select("doc_id", "published_at", "labels", "predicted", "score")

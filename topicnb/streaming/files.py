@@ -16,6 +16,7 @@ from topicnb.operators.scoring import predictions, score_documents
 from topicnb.operators.training import Model
 from topicnb.sources import store
 from topicnb.sources.corpus import documents, quarantine, with_tokens
+from topicnb.sources.lines import spread
 from topicnb.streaming.feed import prepare_gains
 
 
@@ -34,6 +35,7 @@ def classify_landing_files(spark: SparkSession, source: str, model: Model, outpu
     gains = prepare_gains(model, f"{output}/gains")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         store.write_batch(quarantine(batch, source_name), f"{output}/quarantine", batch_id)
         wide = score_documents(with_tokens(documents(batch)), model, gains=gains)
         store.write_batch(predictions(wide), f"{output}/predictions", batch_id)

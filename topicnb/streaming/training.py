@@ -19,6 +19,7 @@ from topicnb import schemas
 from topicnb.operators.training import Model, stats_from_tallies, tallies
 from topicnb.sources import store
 from topicnb.sources.corpus import documents, with_tokens
+from topicnb.sources.lines import spread
 from topicnb.streaming.files import lines_stream
 
 
@@ -30,7 +31,8 @@ def train_from_stream(spark: SparkSession, source: str, classes: Sequence[str],
     classes = list(classes)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(tallies(with_tokens(documents(batch)), classes, rule), deltas, batch_id)
+        store.write_batch(tallies(with_tokens(documents(spread(batch))), classes, rule),
+                          deltas, batch_id)
 
     writer = (lines_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(per_batch).option("checkpointLocation", checkpoint))
