@@ -72,11 +72,14 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def prepare_gains(model: Model, folder: str) -> DataFrame:
-    """Write the model's per-token gains once for all micro-batches."""
+def prepare_gains(model: Model, base: str) -> DataFrame:
+    """Write the model's per-token gains once for all micro-batches of a run.
+
+    Every start of a stream writes a new attempt, so a restarted stream
+    scores with the model it was started with.
+    """
     spark = model.class_stats.sparkSession
-    token_gains(model).write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(store.write_parquet(token_gains(model), base))
 
 
 def score_feed_batch(batch: DataFrame, model: Model, gains: DataFrame | None = None) -> DataFrame:
