@@ -21,7 +21,7 @@ def test_numbering_with_one_large_file(spark):
     rows += [(f"/small-{j}.txt", 100 * i, "x") for j in range(40) for i in range(j % 5 + 1)]
     df = spark.createDataFrame(rows, schemas.LINES).repartition(6)
     got = {(r.file_path, r.byte_offset): r.line_no
-           for r in line_numbers(df, partitions=16).collect()}
+           for r in line_numbers(df, block_bytes=1000).collect()}
     assert got == _brute_force(rows)
 
 
@@ -38,7 +38,7 @@ def test_text_reader_offsets(spark, scratch):
     for name, lines in texts.items():
         with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
             f.write("\n".join(lines) + "\n")
-    got = read_text_lines(spark, scratch, partitions=3).collect()
+    got = read_text_lines(spark, scratch).collect()
     want = set()
     for name, lines in texts.items():
         offset = 0

@@ -1,9 +1,17 @@
 """K-fold cross-validation over a training corpus.
 
 Documents are assigned to folds by their line number within their file
-(``fold = line_no mod folds``). The corpus is tokenized once and written to
-the shared folder with its fold; each fold then retrains on the other folds
-(N, N_c, W_c, n and V from those documents only) and is scored by that model.
+(``fold = line_no mod folds``). Each fold is scored by a model retrained on
+the other folds, with ``N``, ``N_c``, ``W_c``, ``n`` and ``V`` from those
+documents only.
+
+The corpus is tokenized and counted once for all folds: a single
+``groupBy(fold, label, token)`` (with the NULL markers of
+:func:`topicnb.operators.training.tallies`) is pivoted into one row per
+(label, token) holding its total and its count in every fold. The model of
+fold ``f`` is then "total minus fold f", derived from this vocabulary-sized
+table without touching the corpus again. The tokenized documents are stored
+partitioned by fold, so scoring fold ``f`` reads only that fold's files.
 """
 
 from __future__ import annotations
@@ -13,35 +21,68 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicnb.functions import text as T
+from topicnb.functions.classes import matched_classes
 from topicnb.operators import evaluation as ev
 from topicnb.operators.scoring import predictions, score_documents
-from topicnb.operators.training import fit
+from topicnb.operators.training import Model, check_classes, stats_from_tallies
 from topicnb.session import scratch_folder
-from topicnb.functions import text as T
 from topicnb.sources.corpus import with_tokens
 from topicnb.sources.lines import line_numbers
 
 
-def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
-                   rule: str = "substring") -> DataFrame:
-    """One row per fold: ``(fold, train_docs, correct, total, accuracy)``."""
-    spark = lines.sparkSession
+def fold_documents(lines: DataFrame, folds: int) -> DataFrame:
+    """Tokenized documents with ``fold = line_no mod folds``."""
     numbered = line_numbers(lines.select("file_path", "byte_offset", "line"))
-    docs = with_tokens(
+    return with_tokens(
         numbered.filter(T.has_tab("line"))
         .select("file_path", "byte_offset", T.labels_part("line").alias("labels"),
                 T.body_part("line").alias("text"),
                 F.pmod(F.col("line_no"), F.lit(folds)).cast("long").alias("fold")))
-    folder = scratch_folder(spark, "folds")
-    docs.select("file_path", "byte_offset", "labels", "tokens", "n_tokens", "fold") \
-        .write.mode("errorifexists").parquet(folder)
-    stored = spark.read.parquet(folder)
+
+
+def fold_count_table(docs: DataFrame, classes: Sequence[str], folds: int,
+                     rule: str = "substring") -> DataFrame:
+    """Per (label, token, with NULL markers): ``total`` and ``n0..n{folds-1}``."""
+    null = F.lit(None).cast("string")
+    cls = F.concat(matched_classes("labels", classes, rule), F.array(null))
+    toks = F.concat(F.col("tokens"), F.array(null))
+    per_fold = (docs.select("fold", F.explode_outer(cls).alias("label"), toks.alias("_t"))
+                .select("fold", "label", F.explode_outer("_t").alias("token"))
+                .groupBy("fold", "label", "token").agg(F.count(F.lit(1)).alias("n")))
+    return per_fold.groupBy("label", "token").agg(
+        F.sum("n").alias("total"),
+        *[F.coalesce(F.sum(F.when(F.col("fold") == f, F.col("n"))), F.lit(0)).alias(f"n{f}")
+          for f in range(folds)])
+
+
+def model_without_fold(table: DataFrame, fold: int, classes: Sequence[str],
+                       rule: str = "substring") -> Model:
+    """The model trained on every fold but ``fold``."""
+    rest = (table.select("label", "token", (F.col("total") - F.col(f"n{fold}")).alias("n"))
+            .filter(F.col("n") > 0))
+    counts = rest.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
+    vocab = rest.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")
+    return Model(counts, stats_from_tallies(rest, classes), rule, vocab)
+
+
+def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
+                   rule: str = "substring") -> DataFrame:
+    """One row per fold: ``(fold, train_docs, correct, total, accuracy)``."""
+    spark = lines.sparkSession
+    classes = check_classes(classes)
+    base = scratch_folder(spark, "crossval")
+    (fold_documents(lines, folds)
+     .select("file_path", "byte_offset", "labels", "tokens", "n_tokens", "fold")
+     .write.mode("errorifexists").partitionBy("fold").parquet(f"{base}/docs"))
+    docs = spark.read.parquet(f"{base}/docs")
+    fold_count_table(docs, classes, folds, rule).write.mode("errorifexists").parquet(f"{base}/counts")
+    table = spark.read.parquet(f"{base}/counts")
     rows = []
     for f in range(folds):
-        model = fit(stored.filter(F.col("fold") != f), classes, rule)
-        held_out = stored.filter(F.col("fold") == f)
-        acc = ev.accuracy(ev.mark_hits(predictions(score_documents(held_out, model)), rule))
-        r = acc.collect()[0]
+        model = model_without_fold(table, f, classes, rule)
+        held_out = docs.filter(F.col("fold") == f)
+        r = ev.accuracy(ev.mark_hits(predictions(score_documents(held_out, model)), rule)).first()
         rows.append((f, model.constants()[0].total_docs, r.correct, r.total, r.accuracy))
     return spark.createDataFrame(
         rows, "fold long, train_docs long, correct long, total long, accuracy double")

@@ -30,13 +30,13 @@ def quarantine(lines: DataFrame, source: str | None = None) -> DataFrame:
                       "line")
 
 
-def record_ids(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def record_ids(lines: DataFrame) -> DataFrame:
     """Per-file line numbers, so equal lines in different places stay apart."""
     from topicnb.sources.lines import line_numbers
 
     # Only the narrow key columns travel through the numbering shuffles.
     narrow = lines.select("file_path", "byte_offset", T.has_tab("line").alias("is_document"))
-    return line_numbers(narrow, partitions).select(
+    return line_numbers(narrow).select(
         "file_path", "byte_offset", "line_no", "is_document")
 
 

@@ -7,11 +7,10 @@ the same shape.
 
 Numbering lines within their file is a running count per file. A window
 partitioned by file would send a whole file through one task, and one file
-may hold a large share of a corpus, so the count is done in two levels:
-rows are range-partitioned on ``(file_path, order)`` (a large file spreads
-over many balanced partitions), each partition numbers its rows locally, and
-a small table of per-(partition, file) segment sizes gives every segment its
-starting offset.
+may hold a large share of a corpus, so the count is done in two levels: a
+file is cut into segments of bounded size (byte ranges of the file), a small
+table of segment sizes gives every segment its starting offset, and lines
+are numbered inside their segment.
 """
 
 from __future__ import annotations
@@ -46,56 +45,46 @@ def read_line_table(spark: SparkSession, path: str | Sequence[str],
     return spread(spark.read.schema(schemas.LINES).parquet(*paths), min_partitions)
 
 
-def running_totals(df: DataFrame, group: str, order: Sequence[str | Column],
-                   weight: Column | None = None, partitions: int | None = None,
-                   name: str = "running") -> DataFrame:
+# Lines per numbering segment are bounded by this many bytes of file.
+BLOCK_BYTES = 64 * 1024 * 1024
+
+
+def running_totals(df: DataFrame, group: str, block: Column, order: Sequence[str | Column],
+                   weight: Column | None = None, name: str = "running") -> DataFrame:
     """Add the inclusive running total of ``weight`` (default 1) per group.
 
-    Rows of a group are ranked by ``order``, which must be unique within the
-    group. With the default weight the result is the 1-based row number of
-    the row within its group. Work is spread evenly whatever the group sizes.
+    Rows of a group are ranked by ``(block, order...)``, which must be unique
+    within the group; ``block`` cuts a group into bounded segments (a byte
+    range of a file, or a file split). The segment totals form a small table
+    whose running sum per group gives each segment its start; rows are then
+    numbered inside their segment. Every step is deterministic, so a lost
+    partition recomputes to the same numbers, and no task holds more than
+    one segment of a group however large the group is.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    unit = weight is None
-    weight = F.lit(1).cast("long") if unit else weight.cast("long")
-    # An explicit partition count keeps adaptive execution from merging the
-    # ranges; merged ranges would still be contiguous, so numbering holds.
-    ranged = (df.withColumn("_w", weight)
-              .repartitionByRange(partitions, F.col(group), *order_cols)
-              .sortWithinPartitions(F.col(group), *order_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()))
-    # After the sort, the rows of one (partition, group) segment are
-    # contiguous, with consecutive sequence numbers.
-    segments = (ranged.groupBy("_part", group)
-                .agg(F.sum("_w").alias("_seg_total"), F.min("_seq").alias("_seg_first")))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(
+    weight = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    keyed = df.withColumn("_w", weight).withColumn("_block", block)
+    segments = keyed.groupBy(group, "_block").agg(F.sum("_w").alias("_seg_total"))
+    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = segments.select(
-        "_part", group, "_seg_first",
+        group, "_block",
         F.coalesce(F.sum("_seg_total").over(earlier), F.lit(0)).cast("long").alias("_start"))
-    joined = ranged.join(starts, ["_part", group])
-    if unit:
-        local = F.col("_seq") - F.col("_seg_first") + F.lit(1)
-    else:
-        inside = Window.partitionBy("_part", group).orderBy("_seq").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        local = F.sum("_w").over(inside)
-    return (joined.withColumn(name, (F.col("_start") + local).cast("long"))
-            .drop("_w", "_part", "_seq", "_seg_first", "_start"))
-
-
-def line_numbers(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    inside = Window.partitionBy(group, "_block").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (keyed.withColumn("_local", F.sum("_w").over(inside))
+            .join(starts, [group, "_block"])
+            .withColumn(name, (F.col("_start") + F.col("_local")).cast("long"))
+            .drop("_w", "_block", "_local", "_start"))
+
+
+def line_numbers(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``line_no``: the 1-based position of each line in its file."""
-    return running_totals(lines, "file_path", ["byte_offset"],
-                          partitions=partitions, name="line_no")
+    block = F.floor(F.col("byte_offset") / F.lit(block_bytes)).cast("long")
+    return running_totals(lines, "file_path", block, ["byte_offset"], name="line_no")
 
 
-def read_text_lines(spark: SparkSession, path: str | Sequence[str],
-                    partitions: int | None = None) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read raw text files into a line table.
 
     ``byte_offset`` is the position of the line's first byte, assuming lines
@@ -109,9 +98,8 @@ def read_text_lines(spark: SparkSession, path: str | Sequence[str],
                    F.monotonically_increasing_id().alias("_pos"),
                    F.col("value").alias("line")))
     size = F.octet_length("line") + F.lit(1)
-    numbered = running_totals(raw.withColumn("_size", size), "file_path",
-                              ["_block", "_pos"], weight=F.col("_size"),
-                              partitions=partitions, name="_end")
+    numbered = running_totals(raw.withColumn("_size", size), "file_path", F.col("_block"),
+                              ["_pos"], weight=F.col("_size"), name="_end")
     return numbered.select("file_path",
                            (F.col("_end") - F.col("_size")).alias("byte_offset"),
                            "line")
