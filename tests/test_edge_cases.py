@@ -64,9 +64,8 @@ def test_empty_test_set(spark):
 
 def test_training_without_tokens_is_an_error(spark):
     docs = with_tokens(documents(fx.lines(spark, [(1, "CCAT", "!!!"), (2, "ECAT", "...")])))
-    model = tr.fit(docs, fx.CLASSES)
     with pytest.raises(ValueError, match="vocabulary is empty"):
-        model.constants()
+        tr.fit(docs, fx.CLASSES).constants()
 
 
 def test_substring_versus_code_rule(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicnb.jobs import tables
 from topicnb.jobs.sql import CORPUS_CTES
 from topicnb.operators import model_ops, scoring, training as tr
-from topicnb.plans.train import train_model as train_and_store
+from topicnb.plans.train import load_model, train_model as train_and_store
 from topicnb.session import scratch_folder
 from topicnb.sources import store
 
@@ -102,7 +102,7 @@ def class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's statistics, stored next to its count table."""
     stored = train_and_store(spark, tables.lines(spark, data_dir, "train_lines"),
                              tables.classes(spark, data_dir), scratch_folder(spark, "class_stats"))
-    return stored.model.class_stats
+    return load_model(spark, stored.folder).class_stats
 
 
 CLASS_STATS_SQL = CORPUS_CTES + """
@@ -114,7 +114,7 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model; return the stored count table."""
     stored = train_and_store(spark, tables.lines(spark, data_dir, "train_lines"),
                              tables.classes(spark, data_dir), scratch_folder(spark, "train_model"))
-    return stored.model.term_counts
+    return load_model(spark, stored.folder).term_counts
 
 
 TRAIN_MODEL_SQL = TERM_COUNTS_SQL

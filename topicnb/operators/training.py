@@ -128,23 +128,34 @@ def tallies(docs: DataFrame, classes: Sequence[str], rule: str = "substring") ->
 
 
 def stats_from_tallies(tally: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """The K-row class statistics from the tallies of :func:`tallies`."""
+    """The K-row class statistics from the tallies of :func:`tallies`.
+
+    The tallies hold only the listed classes and the NULL class, so one
+    aggregation yields at most K + 1 rows; they are collected and the
+    statistics are returned as a small local table.
+    """
     spark = tally.sparkSession
+    classes = check_classes(classes)
     summary = tally.groupBy("label").agg(
-        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("_docs"),
-        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("_tokens"),
-        F.count("token").alias("_distinct"))
-    totals = summary.filter(F.col("label").isNull()).select(
-        F.coalesce(F.col("_docs"), F.lit(0)).cast("long").alias("total_docs"),
-        F.coalesce(F.col("_distinct"), F.lit(0)).cast("long").alias("vocab_size"))
-    per = summary.filter(F.col("label").isNotNull())
-    return (F.broadcast(class_frame(spark, check_classes(classes)))
-            .join(per, "label", "left")
-            .crossJoin(F.broadcast(totals))
-            .select("label",
-                    F.coalesce("_docs", F.lit(0)).cast("long").alias("class_docs"),
-                    F.coalesce("_tokens", F.lit(0)).cast("long").alias("class_tokens"),
-                    "total_docs", "vocab_size"))
+        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("docs"),
+        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("tokens"),
+        F.count("token").alias("distinct")).limit(len(classes) + 1).collect()
+    per = {r.label: r for r in summary}
+    everything = per.get(None)
+    total_docs = int(everything.docs or 0) if everything else 0
+    vocab = int(everything.distinct or 0) if everything else 0
+    rows = [(c, int(per[c].docs or 0) if c in per else 0,
+             int(per[c].tokens or 0) if c in per else 0, total_docs, vocab) for c in classes]
+    return spark.createDataFrame(rows, schemas.CLASS_STATS)
+
+
+def model_from_tallies(tally: DataFrame, classes: Sequence[str], rule: str = "substring") -> Model:
+    """A model over stored tallies, with its per-class constants already known."""
+    stats = stats_from_tallies(tally, classes)
+    counts = tally.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
+    vocab = tally.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")
+    rows = [tuple(r) for r in stats.collect()]  # a local table: no Spark job
+    return Model(counts, stats, rule, vocab, _constants_from_rows(rows))
 
 
 @dataclass(frozen=True)
@@ -158,6 +169,25 @@ class ClassConstant:
     unseen_log_lik: float
 
 
+def _constants_from_rows(rows: list[tuple]) -> list[ClassConstant]:
+    """Scoring constants from ``(label, class_docs, class_tokens, total_docs, vocab_size)`` rows."""
+    if not rows:
+        raise ValueError("the class statistics are empty")
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    totals = {(r[3], r[4]) for r in rows}
+    if len(totals) != 1:
+        raise ValueError("class statistics disagree on total_docs or vocab_size")
+    total_docs, vocab = totals.pop()
+    if not vocab or vocab <= 0:
+        raise ValueError("the training vocabulary is empty; nothing to score with")
+    k = len(rows)
+    return [ClassConstant(label, docs, toks, total_docs, vocab,
+                          formulas.log_prior_value(docs, total_docs, k),
+                          formulas.unseen_value(toks, vocab))
+            for label, docs, toks, _, _ in sorted(rows, key=lambda r: r[0])]
+
+
 @dataclass
 class Model:
     """A trained model: the count table and the class statistics.
@@ -177,23 +207,8 @@ class Model:
     def constants(self) -> list[ClassConstant]:
         """Per-class scoring constants, collected once (one row per class)."""
         if self._constants is None:
-            rows = self.class_stats.limit(MAX_CLASSES + 1).collect()
-            if not rows:
-                raise ValueError("the class statistics are empty")
-            if len(rows) > MAX_CLASSES:
-                raise ValueError(f"more than {MAX_CLASSES} classes")
-            totals = {(r.total_docs, r.vocab_size) for r in rows}
-            if len(totals) != 1:
-                raise ValueError("class statistics disagree on total_docs or vocab_size")
-            total_docs, vocab = totals.pop()
-            if not vocab or vocab <= 0:
-                raise ValueError("the training vocabulary is empty; nothing to score with")
-            k = len(rows)
-            self._constants = [
-                ClassConstant(r.label, r.class_docs, r.class_tokens, total_docs, vocab,
-                              formulas.log_prior_value(r.class_docs, total_docs, k),
-                              formulas.unseen_value(r.class_tokens, vocab))
-                for r in sorted(rows, key=lambda r: r.label)]
+            rows = [tuple(r) for r in self.class_stats.limit(MAX_CLASSES + 1).collect()]
+            self._constants = _constants_from_rows(rows)
         return self._constants
 
     @property
@@ -229,10 +244,7 @@ def fit(docs: DataFrame, classes: Sequence[str], rule: str = "substring",
     folder = store_in or scratch_folder(spark, "tallies")
     tallies(docs, classes, rule).write.mode("errorifexists").parquet(folder)
     stored = spark.read.schema(schemas.TERM_COUNTS).parquet(folder)
-    counts = stored.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
-    stats = stats_from_tallies(stored, classes)
-    vocab = stored.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")
-    return Model(counts, stats, rule, vocab)
+    return model_from_tallies(stored, classes, rule)
 
 
 def model_from_tables(term_counts: DataFrame, class_stats: DataFrame,

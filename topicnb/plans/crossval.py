@@ -25,7 +25,7 @@ from topicnb.functions import text as T
 from topicnb.functions.classes import matched_classes
 from topicnb.operators import evaluation as ev
 from topicnb.operators.scoring import predictions, score_documents
-from topicnb.operators.training import Model, check_classes, stats_from_tallies
+from topicnb.operators.training import Model, check_classes, model_from_tallies
 from topicnb.session import scratch_folder
 from topicnb.sources.corpus import with_tokens
 from topicnb.sources.lines import line_numbers
@@ -61,9 +61,7 @@ def model_without_fold(table: DataFrame, fold: int, classes: Sequence[str],
     """The model trained on every fold but ``fold``."""
     rest = (table.select("label", "token", (F.col("total") - F.col(f"n{fold}")).alias("n"))
             .filter(F.col("n") > 0))
-    counts = rest.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
-    vocab = rest.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")
-    return Model(counts, stats_from_tallies(rest, classes), rule, vocab)
+    return model_from_tallies(rest, classes, rule)
 
 
 def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,

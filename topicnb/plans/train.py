@@ -49,6 +49,9 @@ def write_quarantine(lines: DataFrame, base: str, source: str) -> str:
 
 @dataclass
 class StoredModel:
+    """A model written under ``folder``; ``model`` is the one just trained,
+    equal to what :func:`load_model` reads back from the folder."""
+
     folder: str
     model: Model
 
@@ -79,7 +82,7 @@ def train_model(spark: SparkSession, lines: DataFrame, classes: Sequence[str], p
     write_quarantine(lines, f"{prefix}/quarantine/train", "train")
     model = fit(with_tokens(documents(lines)), classes, rule)
     folder = store_model(model, f"{prefix}/model", partitions)
-    return StoredModel(folder, load_model(spark, folder, rule))
+    return StoredModel(folder, model)
 
 
 def stored_model_from_lines(count_lines: DataFrame, class_stats: DataFrame,
@@ -155,8 +158,10 @@ def train_and_evaluate(spark: SparkSession, train_path: str | Sequence[str],
     model_folder = store.latest_stage(spark, f"{prefix}/model") if resume else None
     if model_folder is None:
         train = read_lines(spark, train_path, fmt)
-        model_folder = train_model(spark, train, classes, prefix, partitions, rule).folder
-    model = load_model(spark, model_folder, rule)
+        trained = train_model(spark, train, classes, prefix, partitions, rule)
+        model_folder, model = trained.folder, trained.model
+    else:
+        model = load_model(spark, model_folder, rule)
     scores_folder = (store.latest_stage(spark, f"{prefix}/scores", newer_than=model_folder)
                      if resume else None)
     if scores_folder is None:

@@ -100,12 +100,19 @@ def batch_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
     return bool(complete_attempts(spark, f"{base.rstrip('/')}/batch={batch_id}"))
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Commit one micro-batch's rows once; a replayed batch is skipped."""
+def write_batch(df: DataFrame, base: str, batch_id: int) -> str:
+    """Commit one micro-batch's rows once; a replayed batch is skipped.
+
+    Returns the folder holding the batch's committed rows.
+    """
     spark = df.sparkSession
-    if batch_committed(spark, base, batch_id):
-        return
-    df.write.mode("errorifexists").parquet(new_attempt(f"{base.rstrip('/')}/batch={batch_id}"))
+    batch_base = f"{base.rstrip('/')}/batch={batch_id}"
+    done = complete_attempts(spark, batch_base)
+    if done:
+        return done[0]
+    folder = new_attempt(batch_base)
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def read_batches(spark: SparkSession, base: str, schema) -> DataFrame:

@@ -92,10 +92,8 @@ def score_feed_batch(batch: DataFrame, model: Model, gains: DataFrame | None = N
 def commit_feed_batch(preds: DataFrame, outputs: FeedOutputs, batch_id: int,
                       rule: str = "substring") -> None:
     spark = preds.sparkSession
-    store.write_batch(preds, outputs.predictions, batch_id)
-    committed = store.committed_batches(spark, outputs.predictions)
-    mine = [f for f in committed if f"/batch={batch_id}/" in f + "/"]
-    scored = spark.read.schema(FEED_PREDICTIONS).parquet(*mine)
+    folder = store.write_batch(preds, outputs.predictions, batch_id)
+    scored = spark.read.schema(FEED_PREDICTIONS).parquet(folder)
     tally = (ev.mark_hits(scored.filter(F.col("labels").isNotNull()), rule)
              .agg(F.count_if("hit").cast("long").alias("correct"),
                   F.count(F.lit(1)).cast("long").alias("total")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicnb import schemas
-from topicnb.operators.training import Model, stats_from_tallies, tallies
+from topicnb.operators.training import Model, model_from_tallies, tallies
 from topicnb.sources import store
 from topicnb.sources.corpus import documents, with_tokens
 from topicnb.sources.lines import spread
@@ -55,7 +55,4 @@ def committed_batch_count(spark: SparkSession, output: str) -> int:
 def current_model(spark: SparkSession, output: str, classes: Sequence[str],
                   rule: str = "substring") -> Model:
     """The model of every committed batch so far."""
-    summed = committed_tallies(spark, output)
-    counts = summed.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
-    vocab = summed.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")
-    return Model(counts, stats_from_tallies(summed, classes), rule, vocab)
+    return model_from_tallies(committed_tallies(spark, output), classes, rule)
