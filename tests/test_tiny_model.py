@@ -160,3 +160,13 @@ def test_results_do_not_depend_on_partitioning(spark, train, test_docs, model):
     key = lambda r: r.byte_offset
     assert [(r.byte_offset, r.predicted) for r in sorted(a, key=key)] == \
            [(r.byte_offset, r.predicted) for r in sorted(b, key=key)]
+
+
+def test_exported_weights_score_the_same(test_docs, model):
+    direct = {r.byte_offset: r.scores for r in sc.score_documents(test_docs, model).collect()}
+    exported = sc.score_with_exported_weights(test_docs, sc.model_token_weights(model),
+                                              sc.class_scoring_constants(model))
+    got = {r.byte_offset: r.scores for r in exported.collect()}
+    assert set(got) == set(direct)
+    for key, scores in direct.items():
+        assert got[key] == pytest.approx(scores, rel=1e-12, abs=1e-9)

@@ -136,3 +136,15 @@ def classify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLASSIFY_DOCUMENTS_SQL = PREDICT_TOP_CLASS_SQL
+
+
+def score_with_exported_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document scores computed from the exported model tables alone."""
+    model = tables.trained(spark, data_dir)
+    wide = sc.score_with_exported_weights(tables.test_docs(spark, data_dir),
+                                          sc.model_token_weights(model),
+                                          sc.class_scoring_constants(model))
+    return sc.scores_long_for(wide, sorted(model.classes))
+
+
+SCORE_WITH_EXPORTED_WEIGHTS_SQL = DOCUMENT_SCORES_SQL

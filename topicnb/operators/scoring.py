@@ -140,12 +140,27 @@ def score_documents(docs: DataFrame, model: Model, keys: Sequence[str] = DEFAULT
     :func:`token_gains` for a model that scores many batches.
     """
     consts = model.constants()
-    k = len(consts)
-    gains = token_gains(model) if gains is None else gains
+    return score_with_gains(
+        docs, token_gains(model) if gains is None else gains, [c.label for c in consts],
+        [c.log_prior for c in consts], [c.unseen_log_lik for c in consts],
+        gains_size_bound(model), keys, carry, keep_empty, broadcast_max_bytes)
+
+
+def score_with_gains(docs: DataFrame, gains: DataFrame, classes: Sequence[str],
+                     log_priors: Sequence[float], unseen: Sequence[float], size_bound: int,
+                     keys: Sequence[str] = DEFAULT_KEYS, carry: Sequence[str] = ("labels",),
+                     keep_empty: bool = False,
+                     broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """The scoring core: per-token gains ``g0..g{K-1}`` plus per-class constants.
+
+    ``classes`` must be sorted; ``size_bound`` bounds the bytes of ``gains``
+    and decides between broadcasting it and a shuffle join.
+    """
+    k = len(classes)
     occ = explode_tokens(docs, *keys, *carry, F.size("tokens").cast("long").alias("n_tokens"),
                          keep_empty=keep_empty)
     g = [F.col(f"g{i}") for i in range(k)]
-    if gains_size_bound(model) <= broadcast_max_bytes:
+    if size_bound <= broadcast_max_bytes:
         joined = occ.join(F.broadcast(gains), "token", "left")
         sums = [F.sum(x) for x in g]
     else:
@@ -156,20 +171,54 @@ def score_documents(docs: DataFrame, model: Model, keys: Sequence[str] = DEFAULT
     per_doc = joined.groupBy(*keys, *carry, "n_tokens").agg(
         *[s.alias(f"s{i}") for i, s in enumerate(sums)])
     scores = F.array(*[
-        (F.lit(c.log_prior) + F.col("n_tokens") * F.lit(c.unseen_log_lik)
+        (F.lit(float(log_priors[i])) + F.col("n_tokens") * F.lit(float(unseen[i]))
          + F.coalesce(F.col(f"s{i}"), F.lit(0.0)))
-        for i, c in enumerate(consts)])
+        for i in range(k)])
     best = F.array_max("scores")
     return (per_doc.select(*keys, *carry, "n_tokens", scores.alias("scores"))
             .withColumn("score", best)
-            .withColumn("predicted", F.element_at(_lit_array(model.classes, "string"),
+            .withColumn("predicted", F.element_at(_lit_array(list(classes), "string"),
                                                   F.array_position("scores", best).cast("int"))))
 
 
+def score_with_exported_weights(docs: DataFrame, weights: DataFrame, constants: DataFrame,
+                                keys: Sequence[str] = DEFAULT_KEYS,
+                                carry: Sequence[str] = ("labels",)) -> DataFrame:
+    """Score with an exported model alone: per-(class, token) ``log_lik`` rows
+    (:func:`model_token_weights`) and per-class ``log_prior`` and
+    ``unseen_log_lik`` (:func:`class_scoring_constants`).
+
+    A token's gain in a class is its ``log_lik`` minus the class's unseen
+    value; the class constants are collected (one row per class).
+    """
+    from topicnb.operators.training import MAX_CLASSES
+
+    rows = sorted(constants.select("label", "log_prior", "unseen_log_lik")
+                  .limit(MAX_CLASSES + 1).collect(), key=lambda r: r.label)
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    classes = [r.label for r in rows]
+    unseen = F.create_map(*[x for r in rows for x in (F.lit(r.label), F.lit(r.unseen_log_lik))])
+    delta = F.col("log_lik") - unseen[F.col("label")]
+    gains = weights.groupBy("token").agg(*[
+        F.coalesce(F.sum(F.when(F.col("label") == c, delta)), F.lit(0.0)).alias(f"g{i}")
+        for i, c in enumerate(classes)])
+    # The exported table carries no vocabulary size; its rows bound the gains table.
+    size_bound = weights.count() * (8 * len(classes) + _ROW_OVERHEAD_BYTES)
+    return score_with_gains(docs, gains, classes, [r.log_prior for r in rows],
+                            [r.unseen_log_lik for r in rows], size_bound, keys, carry)
+
+
 def scores_long(wide: DataFrame, model: Model, keys: Sequence[str] = DEFAULT_KEYS,
                 carry: Sequence[str] = ("labels",)) -> DataFrame:
     """One row per document and class: ``(keys..., carry..., label, score)``."""
-    pairs = F.arrays_zip(_lit_array(model.classes, "string").alias("label"),
+    return scores_long_for(wide, model.classes, keys, carry)
+
+
+def scores_long_for(wide: DataFrame, classes: Sequence[str], keys: Sequence[str] = DEFAULT_KEYS,
+                    carry: Sequence[str] = ("labels",)) -> DataFrame:
+    """Long form of wide scores whose array follows ``classes``."""
+    pairs = F.arrays_zip(_lit_array(list(classes), "string").alias("label"),
                          F.col("scores").alias("score"))
     return wide.select(*keys, *carry, F.inline(pairs))
 
