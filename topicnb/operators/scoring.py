@@ -147,31 +147,38 @@ def score_documents(docs: DataFrame, model: Model, keys: Sequence[str] = DEFAULT
 
 
 def score_with_gains(docs: DataFrame, gains: DataFrame, classes: Sequence[str],
-                     log_priors: Sequence[float], unseen: Sequence[float], size_bound: int,
-                     keys: Sequence[str] = DEFAULT_KEYS, carry: Sequence[str] = ("labels",),
-                     keep_empty: bool = False,
-                     broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+                     log_priors: Sequence[float | Column], unseen: Sequence[float | Column],
+                     size_bound: int, keys: Sequence[str] = DEFAULT_KEYS,
+                     carry: Sequence[str] = ("labels",), keep_empty: bool = False,
+                     broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
+                     join_on: Sequence[str] = ("token",)) -> DataFrame:
     """The scoring core: per-token gains ``g0..g{K-1}`` plus per-class constants.
 
     ``classes`` must be sorted; ``size_bound`` bounds the bytes of ``gains``
-    and decides between broadcasting it and a shuffle join.
+    and decides between broadcasting it and a shuffle join. Constants may be
+    numbers or expressions over the carried columns (several models scored in
+    one pass, with ``gains`` keyed by ``join_on``).
     """
     k = len(classes)
     occ = explode_tokens(docs, *keys, *carry, F.size("tokens").cast("long").alias("n_tokens"),
                          keep_empty=keep_empty)
     g = [F.col(f"g{i}") for i in range(k)]
+    on = list(join_on)
     if size_bound <= broadcast_max_bytes:
-        joined = occ.join(F.broadcast(gains), "token", "left")
+        joined = occ.join(F.broadcast(gains), on, "left")
         sums = [F.sum(x) for x in g]
     else:
         terms = (occ.groupBy(*keys, *carry, "n_tokens", "token")
                  .agg(F.count("token").alias("tf")))
-        joined = terms.join(gains, "token", "left")
+        joined = terms.join(gains, on, "left")
         sums = [F.sum(x * F.col("tf")) for x in g]
     per_doc = joined.groupBy(*keys, *carry, "n_tokens").agg(
         *[s.alias(f"s{i}") for i, s in enumerate(sums)])
+    def const(v):
+        return v if isinstance(v, Column) else F.lit(float(v))
+
     scores = F.array(*[
-        (F.lit(float(log_priors[i])) + F.col("n_tokens") * F.lit(float(unseen[i]))
+        (const(log_priors[i]) + F.col("n_tokens") * const(unseen[i])
          + F.coalesce(F.col(f"s{i}"), F.lit(0.0)))
         for i in range(k)])
     best = F.array_max("scores")

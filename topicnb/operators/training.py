@@ -127,6 +127,24 @@ def tallies(docs: DataFrame, classes: Sequence[str], rule: str = "substring") ->
             .groupBy("label", "token").agg(F.count(F.lit(1)).alias("n")))
 
 
+def tally_summary(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per class (and ``by`` columns): documents, token occurrences, distinct tokens."""
+    return tally.groupBy(*by, "label").agg(
+        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("docs"),
+        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("tokens"),
+        F.count("token").alias("distinct"))
+
+
+def stats_rows(summary: list, classes: Sequence[str]) -> list[tuple]:
+    """Class statistics rows from collected :func:`tally_summary` rows."""
+    per = {r.label: r for r in summary}
+    everything = per.get(None)
+    total_docs = int(everything.docs or 0) if everything else 0
+    vocab = int(everything.distinct or 0) if everything else 0
+    return [(c, int(per[c].docs or 0) if c in per else 0,
+             int(per[c].tokens or 0) if c in per else 0, total_docs, vocab) for c in classes]
+
+
 def stats_from_tallies(tally: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The K-row class statistics from the tallies of :func:`tallies`.
 
@@ -134,19 +152,9 @@ def stats_from_tallies(tally: DataFrame, classes: Sequence[str]) -> DataFrame:
     aggregation yields at most K + 1 rows; they are collected and the
     statistics are returned as a small local table.
     """
-    spark = tally.sparkSession
     classes = check_classes(classes)
-    summary = tally.groupBy("label").agg(
-        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("docs"),
-        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("tokens"),
-        F.count("token").alias("distinct")).limit(len(classes) + 1).collect()
-    per = {r.label: r for r in summary}
-    everything = per.get(None)
-    total_docs = int(everything.docs or 0) if everything else 0
-    vocab = int(everything.distinct or 0) if everything else 0
-    rows = [(c, int(per[c].docs or 0) if c in per else 0,
-             int(per[c].tokens or 0) if c in per else 0, total_docs, vocab) for c in classes]
-    return spark.createDataFrame(rows, schemas.CLASS_STATS)
+    summary = tally_summary(tally).limit(len(classes) + 1).collect()
+    return tally.sparkSession.createDataFrame(stats_rows(summary, classes), schemas.CLASS_STATS)
 
 
 def model_from_tallies(tally: DataFrame, classes: Sequence[str], rule: str = "substring") -> Model:
@@ -155,7 +163,7 @@ def model_from_tallies(tally: DataFrame, classes: Sequence[str], rule: str = "su
     counts = tally.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
     vocab = tally.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")
     rows = [tuple(r) for r in stats.collect()]  # a local table: no Spark job
-    return Model(counts, stats, rule, vocab, _constants_from_rows(rows))
+    return Model(counts, stats, rule, vocab, constants_from_rows(rows))
 
 
 @dataclass(frozen=True)
@@ -169,7 +177,7 @@ class ClassConstant:
     unseen_log_lik: float
 
 
-def _constants_from_rows(rows: list[tuple]) -> list[ClassConstant]:
+def constants_from_rows(rows: list[tuple]) -> list[ClassConstant]:
     """Scoring constants from ``(label, class_docs, class_tokens, total_docs, vocab_size)`` rows."""
     if not rows:
         raise ValueError("the class statistics are empty")
@@ -208,7 +216,7 @@ class Model:
         """Per-class scoring constants, collected once (one row per class)."""
         if self._constants is None:
             rows = [tuple(r) for r in self.class_stats.limit(MAX_CLASSES + 1).collect()]
-            self._constants = _constants_from_rows(rows)
+            self._constants = constants_from_rows(rows)
         return self._constants
 
     @property

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from topicnb.functions import text as T
 from topicnb.functions.classes import matched_classes
 from topicnb.operators import evaluation as ev
-from topicnb.operators.scoring import predictions, score_documents
-from topicnb.operators.training import Model, check_classes, model_from_tallies
+from topicnb.operators.scoring import predictions, score_with_gains
+from topicnb.operators.training import (Model, check_classes, constants_from_rows,
+                                         model_from_tallies, stats_rows, tally_summary)
 from topicnb.session import scratch_folder
 from topicnb.sources.corpus import with_tokens
 from topicnb.sources.lines import line_numbers
@@ -66,21 +67,56 @@ def model_without_fold(table: DataFrame, fold: int, classes: Sequence[str],
 
 def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
                    rule: str = "substring") -> DataFrame:
-    """One row per fold: ``(fold, train_docs, correct, total, accuracy)``."""
+    """One row per fold: ``(fold, train_docs, correct, total, accuracy)``.
+
+    All folds are scored in one pass: the gains are keyed by (fold, token)
+    and the per-class constants are picked by the document's fold.
+    """
     spark = lines.sparkSession
     classes = check_classes(classes)
     base = scratch_folder(spark, "crossval")
     (fold_documents(lines, folds)
      .select("file_path", "byte_offset", "labels", "tokens", "n_tokens", "fold")
      .write.mode("errorifexists").partitionBy("fold").parquet(f"{base}/docs"))
-    docs = spark.read.parquet(f"{base}/docs")
+    docs = spark.read.parquet(f"{base}/docs").withColumn("fold", F.col("fold").cast("long"))
     fold_count_table(docs, classes, folds, rule).write.mode("errorifexists").parquet(f"{base}/counts")
     table = spark.read.parquet(f"{base}/counts")
+    # Training counts of every fold's model, side by side: total minus the fold.
+    rest = (table.select("label", "token", F.explode(F.array(*[
+        F.struct(F.lit(f).cast("long").alias("fold"), (F.col("total") - F.col(f"n{f}")).alias("n"))
+        for f in range(folds)])).alias("_x"))
+        .select("label", "token", "_x.fold", "_x.n").filter(F.col("n") > 0))
+    # Statistics of all fold models from one aggregation: folds x (K + 1) rows.
+    summary = tally_summary(rest, ["fold"]).limit(folds * (len(classes) + 1)).collect()
+    consts = [constants_from_rows(stats_rows([r for r in summary if r.fold == f], classes))
+              for f in range(folds)]
+
+    def by_fold(values):
+        """A per-fold constant, picked by the row's fold."""
+        return F.element_at(F.array(*[F.lit(float(v)) for v in values]),
+                            (F.col("fold") + 1).cast("int"))
+
+    vocab = by_fold([c[0].vocab_size for c in consts])
+    gains = (rest.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
+             .groupBy("fold", "token").agg(*[
+                 F.coalesce(F.sum(F.when(F.col("label") == c,
+                                         F.log1p(F.col("n").cast("double") * vocab))),
+                            F.lit(0.0)).alias(f"g{i}")
+                 for i, c in enumerate(classes)]))
+    bound = sum(c[0].vocab_size for c in consts) * (8 * len(classes) + 64)
+    wide = score_with_gains(
+        docs, gains, classes,
+        [by_fold([c[i].log_prior for c in consts]) for i in range(len(classes))],
+        [by_fold([c[i].unseen_log_lik for c in consts]) for i in range(len(classes))],
+        bound, carry=("labels", "fold"), join_on=("fold", "token"))
+    hits = ev.mark_hits(predictions(wide, carry=("labels", "fold")), rule)
+    per_fold = {r.fold: r for r in hits.groupBy("fold").agg(
+        F.count_if("hit").alias("correct"), F.count(F.lit(1)).alias("total")).collect()}
     rows = []
     for f in range(folds):
-        model = model_without_fold(table, f, classes, rule)
-        held_out = docs.filter(F.col("fold") == f)
-        r = ev.accuracy(ev.mark_hits(predictions(score_documents(held_out, model)), rule)).first()
-        rows.append((f, model.constants()[0].total_docs, r.correct, r.total, r.accuracy))
+        r = per_fold.get(f)
+        correct, total = (int(r.correct), int(r.total)) if r else (0, 0)
+        rows.append((f, consts[f][0].total_docs, correct, total,
+                     correct / total if total else None))
     return spark.createDataFrame(
         rows, "fold long, train_docs long, correct long, total long, accuracy double")
