@@ -170,3 +170,14 @@ def test_exported_weights_score_the_same(test_docs, model):
     assert set(got) == set(direct)
     for key, scores in direct.items():
         assert got[key] == pytest.approx(scores, rel=1e-12, abs=1e-9)
+
+
+def test_many_classes_count_like_few(train, model):
+    # Made-up extra class codes push the class list past the bit-mask limit.
+    many = fx.CLASSES + [f"Z{i:02d}" for i in range(tr.MASK_CLASSES)]
+    wide = tr.fit(train, many)
+    counts = {(r.label, r.token): r.n for r in wide.term_counts.collect()}
+    assert counts == fx.COUNTS
+    stats = {r.label: (r.class_docs, r.class_tokens, r.total_docs, r.vocab_size)
+             for r in wide.class_stats.collect()}
+    assert stats["MCAT"] == (2, 7, fx.N, fx.V) and stats["Z00"] == (0, 0, fx.N, fx.V)

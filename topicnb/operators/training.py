@@ -4,17 +4,19 @@ Documents carry ``labels`` (the gold label string) and ``tokens``. A document
 counts in full for every class it carries; documents without a class still
 count in ``N`` and in the vocabulary.
 
-:func:`fit` computes the whole model in one scan and one shuffle. Every
-document is exploded into (its classes plus a NULL class) x (its tokens plus
-a NULL token), and one ``groupBy(label, token).count()`` then yields
+:func:`fit` computes the whole model in one scan. Token occurrences (plus a
+NULL marker per document) are counted per (class set, token), the class set
+being a bit mask of the document's classes, and the vocabulary-sized result
+is fanned out to (its classes plus a NULL class) and summed. The tallies
+``(label, token, n)`` then hold
 
 - ``(c, w)``: ``n(c, w)``, the count table;
 - ``(NULL, w)``: one row per distinct training token, so ``V`` is their number;
 - ``(c, NULL)``: ``N_c``;  ``(NULL, NULL)``: ``N``.
 
 Map-side partial aggregation folds hot tokens before the shuffle. The
-aggregated tallies are vocabulary-sized, not corpus-sized; they are written
-once to the shared folder and everything else is derived from them.
+tallies are written once to the shared folder and everything else is derived
+from them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicnb import schemas
@@ -116,15 +118,53 @@ def class_token_counts(docs: DataFrame, classes: Sequence[str],
     return _per_class(docs, classes, rule, F.size("tokens"), "class_tokens")
 
 
-def tallies(docs: DataFrame, classes: Sequence[str], rule: str = "substring") -> DataFrame:
-    """The fused counting pass of :func:`fit`: ``(label, token, n)`` with NULL markers."""
-    cls = F.concat(matched_classes("labels", classes, rule), F.array(_null_str()))
+# Class sets are encoded as bit masks in a long up to this many classes.
+MASK_CLASSES = 62
+
+
+def class_set_mask(cls: Column, classes: Sequence[str]) -> Column:
+    """Bit ``i`` set when ``classes[i]`` is in the array ``cls``."""
+    bits = [F.when(F.array_contains(cls, c), F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+            for i, c in enumerate(classes)]
+    total = bits[0]
+    for b in bits[1:]:
+        total = total + b
+    return total
+
+
+def mask_classes(mask: Column, classes: Sequence[str]) -> Column:
+    """The classes of a bit mask, followed by a NULL marker."""
+    members = F.array(*[F.when((mask.bitwiseAND(F.lit(1 << i).cast("long"))) != 0, F.lit(c))
+                        for i, c in enumerate(classes)])
+    return F.concat(F.array_except(members, F.array(_null_str())), F.array(_null_str()))
+
+
+def tallies(docs: DataFrame, classes: Sequence[str], rule: str = "substring",
+            by: Sequence[str] = ()) -> DataFrame:
+    """The fused counting pass of :func:`fit`: ``(by..., label, token, n)`` with NULL markers.
+
+    Token occurrences are first counted per class set (a bit mask of the
+    document's classes; there are few distinct sets), so the big aggregation
+    sees one row per token occurrence instead of one per occurrence and
+    class. The vocabulary-sized result is then fanned out to the classes of
+    each set and summed.
+    """
+    classes = check_classes(classes)
     toks = F.concat(F.col("tokens"), F.array(_null_str()))
-    # Both arrays end with a NULL marker and are never empty; explode_outer
-    # keeps the optimizer from re-running the tokenizer in an inferred filter.
-    return (docs.select(F.explode_outer(cls).alias("label"), toks.alias("_toks"))
-            .select("label", F.explode_outer("_toks").alias("token"))
-            .groupBy("label", "token").agg(F.count(F.lit(1)).alias("n")))
+    matched = docs.select(*by, matched_classes("labels", classes, rule).alias("_cls"), toks.alias("_t"))
+    if len(classes) > MASK_CLASSES:
+        cls = F.concat(F.col("_cls"), F.array(_null_str()))
+        return (matched.select(*by, F.explode_outer(cls).alias("label"), "_t")
+                .select(*by, "label", F.explode_outer("_t").alias("token"))
+                .groupBy(*by, "label", "token").agg(F.count(F.lit(1)).alias("n")))
+    # explode_outer keeps the optimizer from re-running the tokenizer in an
+    # inferred filter; the arrays always end with a NULL marker.
+    per_set = (matched.select(*by, class_set_mask(F.col("_cls"), classes).alias("_set"), "_t")
+               .select(*by, "_set", F.explode_outer("_t").alias("token"))
+               .groupBy(*by, "_set", "token").agg(F.count(F.lit(1)).alias("n")))
+    return (per_set.select(*by, F.explode_outer(mask_classes(F.col("_set"), classes)).alias("label"),
+                           "token", "n")
+            .groupBy(*by, "label", "token").agg(F.sum("n").cast("long").alias("n")))
 
 
 def tally_summary(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicnb.functions import text as T
-from topicnb.functions.classes import matched_classes
 from topicnb.operators import evaluation as ev
 from topicnb.operators.scoring import predictions, score_with_gains
 from topicnb.operators.training import (Model, check_classes, constants_from_rows,
-                                         model_from_tallies, stats_rows, tally_summary)
+                                         model_from_tallies, stats_rows, tallies,
+                                         tally_summary)
 from topicnb.session import scratch_folder
 from topicnb.sources.corpus import with_tokens
 from topicnb.sources.lines import line_numbers
@@ -45,12 +45,7 @@ def fold_documents(lines: DataFrame, folds: int) -> DataFrame:
 def fold_count_table(docs: DataFrame, classes: Sequence[str], folds: int,
                      rule: str = "substring") -> DataFrame:
     """Per (label, token, with NULL markers): ``total`` and ``n0..n{folds-1}``."""
-    null = F.lit(None).cast("string")
-    cls = F.concat(matched_classes("labels", classes, rule), F.array(null))
-    toks = F.concat(F.col("tokens"), F.array(null))
-    per_fold = (docs.select("fold", F.explode_outer(cls).alias("label"), toks.alias("_t"))
-                .select("fold", "label", F.explode_outer("_t").alias("token"))
-                .groupBy("fold", "label", "token").agg(F.count(F.lit(1)).alias("n")))
+    per_fold = tallies(docs, classes, rule, by=["fold"])
     return per_fold.groupBy("label", "token").agg(
         F.sum("n").alias("total"),
         *[F.coalesce(F.sum(F.when(F.col("fold") == f, F.col("n"))), F.lit(0)).alias(f"n{f}")
