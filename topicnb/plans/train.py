@@ -99,14 +99,14 @@ def stored_model_from_lines(count_lines: DataFrame, class_stats: DataFrame,
     return model
 
 
-def score_stage(spark: SparkSession, model: Model, lines: DataFrame, prefix: str,
-                partitions: int = 8) -> str:
+def score_stage(spark: SparkSession, model: Model, lines: DataFrame, prefix: str) -> str:
     """Score every test document against every class and store the scores."""
     write_quarantine(lines, f"{prefix}/quarantine/test", "test")
     wide = score_documents(with_tokens(documents(lines)), model)
     folder = store.new_attempt(f"{prefix}/scores")
-    (scores_long(wide, model).repartition(partitions, *KEYS)
-     .write.mode("errorifexists").parquet(f"{folder}/table"))
+    # The scores leave the per-document aggregation already grouped by
+    # document; they are written as they are, without another shuffle.
+    scores_long(wide, model).write.mode("errorifexists").parquet(f"{folder}/table")
     store.mark_stage_complete(spark, folder)
     return folder
 
@@ -133,7 +133,7 @@ def classify_documents(spark: SparkSession, train: DataFrame, test: DataFrame,
                        rule: str = "substring") -> DataFrame:
     """Train, then store scores and predictions for the test lines."""
     trained = train_model(spark, train, classes, prefix, partitions, rule)
-    scores = score_stage(spark, trained.model, test, prefix, partitions)
+    scores = score_stage(spark, trained.model, test, prefix)
     return read_predictions(spark, predict_stage(spark, scores, prefix))
 
 
@@ -148,8 +148,8 @@ def train_and_evaluate(spark: SparkSession, train_path: str | Sequence[str],
                        resume: bool = False, echo: bool = True) -> DataFrame:
     """The whole job: train, classify, evaluate and print the report line.
 
-    ``reducers`` sets the number of output part files and shuffle partitions
-    of the stored tables; it changes no result. Any failure raises and no
+    ``reducers`` sets the number of part files of the stored count table;
+    it changes no result. Any failure raises and no
     later stage starts. With ``resume``, complete stages of an earlier run
     under the same prefix are reused.
     """
@@ -166,7 +166,7 @@ def train_and_evaluate(spark: SparkSession, train_path: str | Sequence[str],
                      if resume else None)
     if scores_folder is None:
         test = read_lines(spark, test_path, fmt)
-        scores_folder = score_stage(spark, model, test, prefix, partitions)
+        scores_folder = score_stage(spark, model, test, prefix)
     preds_folder = (store.latest_stage(spark, f"{prefix}/predictions", newer_than=scores_folder)
                     if resume else None)
     if preds_folder is None:
