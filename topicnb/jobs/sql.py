@@ -1,4 +1,4 @@
-"""Shared SQL building blocks of the reference queries (DuckDB dialect).
+"""Shared building blocks of the SQL statements that state job results (DuckDB dialect).
 
 The views are the tables of a data folder, under their own names. The
 blocks restate the classifier's rules in SQL, independently of the Spark

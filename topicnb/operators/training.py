@@ -243,7 +243,7 @@ class Model:
     ``term_counts(label, token, n)`` is sparse and vocabulary-sized;
     ``class_stats(label, class_docs, class_tokens, total_docs, vocab_size)``
     has one row per class. ``rule`` is how label strings were matched to
-    classes in training, and is reused to judge predictions.
+    classes in training, and is reused to decide which predictions are hits.
     """
 
     term_counts: DataFrame
