@@ -1,4 +1,7 @@
-"""Odd inputs: malformed lines, repeats, empty sets, NULLs, overlapping codes."""
+"""Odd inputs: malformed lines, repeats, empty sets, NULLs, overlapping codes.
+
+Every corpus line and label string here is made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
