@@ -16,9 +16,10 @@ margins, posteriors and the long form are row-local.
 The token table grows with the vocabulary, so it is broadcast only when its
 size bound, ``V`` rows (the model's vocabulary size bounds the number of
 counted tokens) of K doubles and a token each, stays under
-``broadcast_max_bytes``. Otherwise occurrences are first folded into term
-frequencies per document and shuffled on ``token``; adaptive execution
-splits a hot token's partition (skew join).
+``broadcast_max_bytes``. Otherwise the occurrences are shuffle-joined on
+``token`` as they are: folding them into term frequencies first would cost
+a shuffle of its own and move more rows in total. Adaptive execution splits a
+hot token's partition on the occurrence side (skew join).
 
 The long-form operators (:func:`score_candidates`, :func:`count_lookup`,
 :func:`token_log_likelihoods`) spell out the first form for inspection.
@@ -164,14 +165,9 @@ def score_with_gains(docs: DataFrame, gains: DataFrame, classes: Sequence[str],
                          keep_empty=keep_empty)
     g = [F.col(f"g{i}") for i in range(k)]
     on = list(join_on)
-    if size_bound <= broadcast_max_bytes:
-        joined = occ.join(F.broadcast(gains), on, "left")
-        sums = [F.sum(x) for x in g]
-    else:
-        terms = (occ.groupBy(*keys, *carry, "n_tokens", "token")
-                 .agg(F.count("token").alias("tf")))
-        joined = terms.join(gains, on, "left")
-        sums = [F.sum(x * F.col("tf")) for x in g]
+    side = F.broadcast(gains) if size_bound <= broadcast_max_bytes else gains
+    joined = occ.join(side, on, "left")
+    sums = [F.sum(x) for x in g]
     per_doc = joined.groupBy(*keys, *carry, "n_tokens").agg(
         *[s.alias(f"s{i}") for i, s in enumerate(sums)])
     def const(v):
