@@ -1,10 +1,8 @@
 """Approximate summaries stay within their stated error of the exact values."""
 
-import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from topicnb.jobs import tables
 from topicnb.operators import approx

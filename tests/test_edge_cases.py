@@ -4,7 +4,6 @@ Every corpus line and label string here is made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from topicnb import schemas

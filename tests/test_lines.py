@@ -3,7 +3,6 @@
 import os
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from topicnb import schemas
 from topicnb.sources.corpus import record_ids

@@ -6,7 +6,6 @@ multi-label documents are expanded into one row per class. Its priors are
 computed differently and are not compared.
 """
 
-import math
 
 import pytest
 from pyspark.ml.classification import NaiveBayes

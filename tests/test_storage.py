@@ -1,7 +1,6 @@
 """Stored outputs: count lines, versioned attempts, validation, merges, restarts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from topicnb import schemas

@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from topicnb import schemas
@@ -50,8 +49,13 @@ def test_landing_files_match_batch(spark, scratch):
     fx.lines(spark, fx.TEST[:2], "/c/one.txt").coalesce(1).write.parquet(f"{land}/one")
     model = _model(spark)
     files.classify_landing_files(spark, f"{land}/*", model, f"{scratch}/out", f"{scratch}/ckpt")
-    fx.lines(spark, fx.TEST[2:], "/c/two.txt").coalesce(1).write.parquet(f"{land}/two")
+    second = fx.lines(spark, fx.TEST[2:], "/c/two.txt").unionByName(
+        spark.createDataFrame([("/c/two.txt", 999, "EOF")], schemas.LINES))
+    second.coalesce(1).write.parquet(f"{land}/two")
     files.classify_landing_files(spark, f"{land}/*", model, f"{scratch}/out", f"{scratch}/ckpt")
+    bad = [(r.source, r.file_path, r.byte_offset, r.reason)
+           for r in files.landed_quarantine(spark, f"{scratch}/out").collect()]
+    assert bad == [("test", "/c/two.txt", 999, "no_tab")]
     got = sorted((r.file_path, r.byte_offset, r.predicted)
                  for r in files.landed_predictions(spark, f"{scratch}/out").collect())
     docs = with_tokens(documents(fx.lines(spark, fx.TEST[:2], "/c/one.txt")

@@ -31,10 +31,6 @@ def log_prior(class_docs: Column, total_docs: Column, n_classes: Column) -> Colu
     return F.ln((class_docs + F.lit(1.0) / n_classes) / (total_docs + F.lit(1.0)))
 
 
-def unseen_log_likelihood(class_tokens: Column, vocab_size: Column) -> Column:
-    return -F.ln(vocab_size.cast("double") * (class_tokens + F.lit(1.0)))
-
-
 def seen_gain(n: Column, vocab_size: float) -> Column:
     """``ln(1 + n V)``: what a counted token adds on top of ``unseen``."""
     return F.log1p(n.cast("double") * F.lit(float(vocab_size)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicnb.jobs import tables
 from topicnb.jobs.sql import (ACCURACY_SELECT, BY_CODE_SCORING_CTES, CROSS_VALIDATION_SQL,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicnb import schemas
 from topicnb.jobs import tables
@@ -11,7 +10,6 @@ from topicnb.jobs.sql import CORPUS_CTES, SCORING_CTES
 from topicnb.operators import evaluation as ev
 from topicnb.operators import model_ops
 from topicnb.operators import scoring as sc
-from topicnb.operators.training import fit
 from topicnb.plans.train import store_model
 from topicnb.session import scratch_folder
 from topicnb.sources import store

@@ -9,12 +9,9 @@ arrived file. Each job runs its stream until it has caught up
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicnb.jobs import tables
 from topicnb.jobs.stored import STORED_SCORING_TEMPLATE
-from topicnb.operators import model_ops
-from topicnb.operators.training import Model
 from topicnb.session import scratch_folder
 from topicnb.streaming import feed as feed_jobs
 from topicnb.streaming import files as file_jobs

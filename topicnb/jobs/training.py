@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicnb.jobs import tables
 from topicnb.jobs.sql import CORPUS_CTES
 from topicnb.operators import model_ops, scoring, training as tr
 from topicnb.plans.train import load_model, train_model as train_and_store
 from topicnb.session import scratch_folder
-from topicnb.sources import store
 
 
 def assign_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from topicnb.functions import text as T
 from topicnb.operators import evaluation as ev
 from topicnb.operators.scoring import predictions, score_with_gains
-from topicnb.operators.training import (Model, check_classes, constants_from_rows,
-                                         model_from_tallies, stats_rows, tallies,
-                                         tally_summary)
+from topicnb.operators.training import (check_classes, constants_from_rows, stats_rows,
+                                         tallies, tally_summary)
 from topicnb.session import scratch_folder
 from topicnb.sources.corpus import with_tokens
 from topicnb.sources.lines import line_numbers
@@ -52,14 +51,6 @@ def fold_count_table(docs: DataFrame, classes: Sequence[str], folds: int,
           for f in range(folds)])
 
 
-def model_without_fold(table: DataFrame, fold: int, classes: Sequence[str],
-                       rule: str = "substring") -> Model:
-    """The model trained on every fold but ``fold``."""
-    rest = (table.select("label", "token", (F.col("total") - F.col(f"n{fold}")).alias("n"))
-            .filter(F.col("n") > 0))
-    return model_from_tallies(rest, classes, rule)
-
-
 def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
                    rule: str = "substring") -> DataFrame:
     """One row per fold: ``(fold, train_docs, correct, total, accuracy)``.

@@ -158,14 +158,6 @@ def read_count_lines(spark: SparkSession, base: str) -> DataFrame:
     return parse_count_lines(spark.read.schema("value string").text(folder))
 
 
-def write_stats(class_stats: DataFrame, base: str) -> str:
-    return write_parquet(class_stats.coalesce(1), base)
-
-
-def read_stats(spark: SparkSession, base: str) -> DataFrame:
-    return read_parquet(spark, base, schemas.CLASS_STATS)
-
-
 # Multi-table stages: a stage attempt folder holds one or more tables and a
 # stage marker written after all of them.
 
