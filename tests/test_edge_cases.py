@@ -39,6 +39,8 @@ def test_class_without_documents_gets_zero_row(spark):
     model = tr.fit(docs, fx.CLASSES)
     stats = {r.label: (r.class_docs, r.class_tokens) for r in model.class_stats.collect()}
     assert stats["ECAT"] == (0, 0) and stats["MCAT"] == (0, 0)
+    sizes = {r.label: r.distinct_tokens for r in tr.class_vocabulary_sizes(model).collect()}
+    assert sizes == {"CCAT": 2, "ECAT": 0, "GCAT": 1, "MCAT": 0}
     test = with_tokens(documents(fx.lines(spark, [(1, "ECAT", "a zzz")])))
     row = sc.score_documents(test, model).first()
     assert all(v == v and abs(v) < float("inf") for v in row.scores)

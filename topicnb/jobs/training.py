@@ -177,3 +177,15 @@ SELECT label, ln((class_docs + 1.0 / k) / (total_docs + 1.0)) AS log_prior,
        -ln(vocab_size::DOUBLE * (class_tokens + 1.0)) AS unseen_log_lik
 FROM stats
 """
+
+
+def class_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct tokens in each class's training documents."""
+    return tr.class_vocabulary_sizes(tables.trained(spark, data_dir))
+
+
+CLASS_VOCABULARY_SIZES_SQL = CORPUS_CTES + """
+SELECT c.label, count(DISTINCT o.token)::BIGINT AS distinct_tokens
+FROM classes c LEFT JOIN occurrences o USING (label)
+GROUP BY c.label
+"""

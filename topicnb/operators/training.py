@@ -139,6 +139,14 @@ def mask_classes(mask: Column, classes: Sequence[str]) -> Column:
     return F.concat(F.array_except(members, F.array(_null_str())), F.array(_null_str()))
 
 
+def class_vocabulary_sizes(model: "Model") -> DataFrame:
+    """Distinct tokens counted in each class's documents; 0 for a class without tokens."""
+    spark = model.class_stats.sparkSession
+    per = model.term_counts.groupBy("label").agg(F.count(F.lit(1)).alias("_d"))
+    return (F.broadcast(class_frame(spark, model.classes)).join(per, "label", "left")
+            .select("label", F.coalesce("_d", F.lit(0)).cast("long").alias("distinct_tokens")))
+
+
 def tallies(docs: DataFrame, classes: Sequence[str], rule: str = "substring",
             by: Sequence[str] = ()) -> DataFrame:
     """The fused counting pass of :func:`fit`: ``(by..., label, token, n)`` with NULL markers.
