@@ -103,3 +103,17 @@ def test_unseen_tokens(spark):
     # Test tokens: profit profit rose / bonds fell / vote MCAT / zzz rates.
     assert (row.test_tokens, row.unseen_tokens, row.distinct_unseen) == (9, 3, 3)
     assert row.unseen_share == pytest.approx(3 / 9)
+
+
+def test_array_labels(spark):
+    docs = spark.createDataFrame(
+        [(1, ["C21", "CCAT"], "profit rose"), (2, ["XCCATX"], "vote"), (3, None, "bonds")],
+        "doc_id long, labels array<string>, text string")
+    tok = with_tokens(docs)
+    assigned = {(r.doc_id, r.label) for r in tr.assign_classes(tok, fx.CLASSES, "array", keys=("doc_id",)).collect()}
+    assert assigned == {(1, "CCAT")}
+    model = tr.fit(tok, fx.CLASSES, "array")
+    assert model.constants()[0].total_docs == 3
+    preds = sc.predictions(sc.score_documents(tok, model, keys=("doc_id",)), keys=("doc_id",))
+    hits = {r.doc_id: r.hit for r in ev.mark_hits(preds, "array").collect()}
+    assert hits[1] is True and hits[2] is False and hits[3] is False

@@ -9,6 +9,8 @@ Two rules are supported:
 - ``code``: the label string is split at commas, each code is trimmed, and a
   document has class ``c`` when ``c`` equals one of the codes. Use it when
   codes overlap (``C22`` and ``C221``).
+- ``array``: the labels are already an ``array<string>`` of codes, and a
+  document has class ``c`` when the array contains ``c``.
 
 The class list is a small driver-side parameter (the model's class domain), so
 both rules compile to K plain comparisons per row with no join.
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from topicnb.functions.text import label_codes
 
-MATCH_RULES = ("substring", "code")
+MATCH_RULES = ("substring", "code", "array")
 
 
 def _col(c: str | Column) -> Column:
@@ -31,7 +33,9 @@ def _col(c: str | Column) -> Column:
 
 
 def has_class(labels: str | Column, cls: str, rule: str = "substring") -> Column:
-    """True when the label string carries the class; never NULL."""
+    """True when the labels carry the class; never NULL."""
+    if rule == "array":
+        return F.coalesce(F.array_contains(_col(labels), cls), F.lit(False))
     labels = F.coalesce(_col(labels), F.lit(""))
     if rule == "substring":
         return labels.contains(cls)
@@ -49,6 +53,8 @@ def matched_classes(labels: str | Column, classes: Sequence[str],
     if rule == "code":
         codes = label_codes(labels)
         flags = [F.when(F.array_contains(codes, c), F.lit(c)) for c in classes]
+    elif rule == "array":
+        flags = [F.when(F.array_contains(labels, c), F.lit(c)) for c in classes]
     else:
         flags = [F.when(has_class(labels, c, rule), F.lit(c)) for c in classes]
     return F.array_except(F.array(*flags), F.array(F.lit(None).cast("string")))

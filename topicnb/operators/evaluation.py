@@ -23,12 +23,13 @@ DEFAULT_KEYS = ("file_path", "byte_offset")
 
 def mark_hits(preds: DataFrame, rule: str = "substring") -> DataFrame:
     """Add ``hit``: true when the labels carry the predicted class."""
-    labels = F.coalesce(F.col("labels"), F.lit(""))
-    if rule == "substring":
-        hit = labels.contains(F.col("predicted"))
+    if rule == "array":
+        hit = F.array_contains(F.col("labels"), F.col("predicted"))
+    elif rule == "substring":
+        hit = F.coalesce(F.col("labels"), F.lit("")).contains(F.col("predicted"))
     else:
         from topicnb.functions.text import label_codes
-        hit = F.array_contains(label_codes(labels), F.col("predicted"))
+        hit = F.array_contains(label_codes(F.coalesce(F.col("labels"), F.lit(""))), F.col("predicted"))
     return preds.withColumn("hit", F.coalesce(hit, F.lit(False)))
 
 
