@@ -10,8 +10,10 @@ The corpus is tokenized and counted once for all folds: a single
 :func:`topicnb.operators.training.tallies`) is pivoted into one row per
 (label, token) holding its total and its count in every fold. The model of
 fold ``f`` is then "total minus fold f", derived from this vocabulary-sized
-table without touching the corpus again. The tokenized documents are stored
-partitioned by fold, so scoring fold ``f`` reads only that fold's files.
+table without touching the corpus again: the statistics of every fold's model
+come from one aggregation, and all folds are scored in one pass with gains
+keyed by (fold, token). The tokenized documents are written once and read by
+both the counting and the scoring pass.
 """
 
 from __future__ import annotations
@@ -63,8 +65,8 @@ def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
     base = scratch_folder(spark, "crossval")
     (fold_documents(lines, folds)
      .select("file_path", "byte_offset", "labels", "tokens", "n_tokens", "fold")
-     .write.mode("errorifexists").partitionBy("fold").parquet(f"{base}/docs"))
-    docs = spark.read.parquet(f"{base}/docs").withColumn("fold", F.col("fold").cast("long"))
+     .write.mode("errorifexists").parquet(f"{base}/docs"))
+    docs = spark.read.parquet(f"{base}/docs")
     fold_count_table(docs, classes, folds, rule).write.mode("errorifexists").parquet(f"{base}/counts")
     table = spark.read.parquet(f"{base}/counts")
     # Training counts of every fold's model, side by side: total minus the fold.
