@@ -9,10 +9,11 @@ from topicnb.operators.training import MAX_CLASSES
 
 
 def _codes(df: DataFrame) -> list[str]:
-    rows = df.select("code").distinct().limit(MAX_CLASSES + 1).collect()
+    """The distinct codes of a small code table, bounded by the class limit."""
+    rows = df.select("code").limit(MAX_CLASSES + 1).collect()
     if len(rows) > MAX_CLASSES:
         raise ValueError(f"more than {MAX_CLASSES} classes")
-    return sorted(r.code for r in rows)
+    return sorted({r.code for r in rows if r.code is not None})
 
 
 def top_level_classes(topic_codes: DataFrame) -> list[str]:
