@@ -4,6 +4,8 @@ import datetime as dt
 import os
 
 
+from pyspark.sql import functions as F
+
 from tests import fixtures as fx
 from topicnb import schemas
 from topicnb.operators import scoring as sc
@@ -77,3 +79,14 @@ def test_streamed_training_equals_batch(spark, scratch):
     stats = {r.label: (r.class_docs, r.class_tokens, r.total_docs, r.vocab_size)
              for r in live.class_stats.collect()}
     assert stats["MCAT"] == (2, 7, fx.N, fx.V)
+
+
+def test_utc_hour_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 2, 9, 45, tzinfo=dt.timezone.utc),)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(F.unix_seconds(feed.utc_hour("t")).alias("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.s == int(dt.datetime(2026, 3, 2, 9, 0, tzinfo=dt.timezone.utc).timestamp())

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,12 @@ class FeedOutputs:
         return f"{self.base}/hourly"
 
 
+def utc_hour(ts: str) -> Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    seconds = F.unix_seconds(F.col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.DOC_STREAM)
     if max_files_per_trigger:
@@ -98,7 +104,7 @@ def commit_feed_batch(preds: DataFrame, outputs: FeedOutputs, batch_id: int,
              .agg(F.count_if("hit").cast("long").alias("correct"),
                   F.count(F.lit(1)).cast("long").alias("total")))
     store.write_batch(tally.coalesce(1), outputs.accuracy, batch_id)
-    hourly = (scored.groupBy(F.date_trunc("hour", "published_at").alias("hour_start"), "predicted")
+    hourly = (scored.groupBy(utc_hour("published_at").alias("hour_start"), "predicted")
               .agg(F.count(F.lit(1)).cast("long").alias("articles")))
     store.write_batch(hourly.coalesce(1), outputs.hourly, batch_id)
 
