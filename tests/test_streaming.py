@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-
 from pyspark.sql import functions as F
 
 from tests import fixtures as fx
