@@ -30,7 +30,8 @@ def test_feed_deduplicates_across_restarts(spark, scratch):
     land, out, ckpt = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ckpt"
     os.makedirs(land)
     _articles(spark, [(1, 0, 1, "CCAT", "profit profit rose"), (2, 0, 2, "ECAT,MCAT", "bonds fell"),
-                      (3, 1, 5, None, "vote MCAT"), (4, 2, 1, "ECAT", None)], land, "a")
+                      (2, 0, 9, "ECAT,MCAT", "bonds fell"), (3, 1, 5, None, "vote MCAT"),
+                      (4, 2, 1, "ECAT", None)], land, "a")
     model = _model(spark)
     feed.classify_feed(spark, f"{land}/*", model, out, ckpt)
     # Later deliveries: a copy of article 1, a late article 5 for hour 0.
