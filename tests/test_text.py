@@ -1,3 +1,5 @@
+"""Column expressions: tokenizer, line cutting, class matching and the report line."""
+
 import pytest
 from pyspark.sql import functions as F
 
