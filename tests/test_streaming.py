@@ -31,19 +31,20 @@ def test_feed_deduplicates_across_restarts(spark, scratch):
     os.makedirs(land)
     _articles(spark, [(1, 0, 1, "CCAT", "profit profit rose"), (2, 0, 2, "ECAT,MCAT", "bonds fell"),
                       (2, 0, 9, "ECAT,MCAT", "bonds fell"), (3, 1, 5, None, "vote MCAT"),
-                      (4, 2, 1, "ECAT", None)], land, "a")
+                      (4, 2, 1, "ECAT", None), (6, 3, 1, "CCAT", "")], land, "a")
     model = _model(spark)
     feed.classify_feed(spark, f"{land}/*", model, out, ckpt)
     # Later deliveries: a copy of article 1, a late article 5 for hour 0.
-    _articles(spark, [(1, 0, 300, "CCAT", "profit profit rose"), (5, 0, 4000, "GCAT", "vote today")],
-              land, "b")
+    # Article 6 first came without a body; this delivery has one.
+    _articles(spark, [(1, 0, 300, "CCAT", "profit profit rose"), (5, 0, 4000, "GCAT", "vote today"),
+                      (6, 3, 200, "CCAT", "profit fell")], land, "b")
     feed.classify_feed(spark, f"{land}/*", model, out, ckpt)
     preds = {r.doc_id: r.predicted for r in feed.feed_predictions(spark, out).collect()}
-    assert preds == {1: "CCAT", 2: "MCAT", 3: "GCAT", 5: "GCAT"}
+    assert preds == {1: "CCAT", 2: "MCAT", 3: "GCAT", 5: "GCAT", 6: "CCAT"}
     acc = feed.running_accuracy(spark, out).first()
-    assert (acc.correct, acc.total) == (3, 3)
+    assert (acc.correct, acc.total) == (4, 4)
     hourly = {(r.hour_start.hour, r.predicted): r.articles for r in feed.hourly_volume(spark, out).collect()}
-    assert hourly == {(9, "CCAT"): 1, (9, "MCAT"): 1, (10, "GCAT"): 1, (9, "GCAT"): 1}
+    assert hourly == {(9, "CCAT"): 1, (9, "MCAT"): 1, (10, "GCAT"): 1, (9, "GCAT"): 1, (12, "CCAT"): 1}
 
 
 def test_landing_files_match_batch(spark, scratch):

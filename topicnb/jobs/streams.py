@@ -38,8 +38,9 @@ def classify_stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_DOCS_CTES = r"""
 WITH feed AS (
   SELECT doc_id, any_value(published_at) AS published_at, any_value(labels) AS labels,
-         any_value(coalesce(text, '')) AS text
-  FROM doc_stream GROUP BY doc_id),
+         any_value(text) AS text
+  FROM doc_stream WHERE regexp_matches(coalesce(text, ''), '[A-Za-z0-9_]')
+  GROUP BY doc_id),
 test_tok AS (
   SELECT doc_id, published_at, labels, list_filter(string_split_regex(
            regexp_replace(text, '[^A-Za-z0-9_ \t\n\r\x0B\f]+', '', 'g'),

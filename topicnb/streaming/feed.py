@@ -3,6 +3,8 @@
 Articles may be delivered more than once, minutes to hours apart. Repeated
 deliveries of a ``doc_id`` are dropped with streaming deduplication, whose
 state remembers every id seen, so a copy is dropped however late it comes.
+Deliveries without a body are skipped before deduplication, so they never
+hide a later delivery of the same article that has one.
 Each micro-batch of new articles is scored with a stored model and three
 outputs are committed per batch:
 
@@ -78,6 +80,16 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
+def with_body(articles: DataFrame) -> DataFrame:
+    """Deliveries whose body has at least one token.
+
+    A delivery without a body cannot be classified and does not use up its
+    article: a later delivery of the same ``doc_id`` with a body is
+    classified. A body has a token exactly when it holds a word character.
+    """
+    return articles.filter(F.coalesce(F.col("text"), F.lit("")).rlike(r"\w"))
+
+
 def prepare_gains(model: Model, base: str) -> DataFrame:
     """Write the model's per-token gains once for all micro-batches of a run.
 
@@ -114,7 +126,7 @@ def classify_feed(spark: SparkSession, source: str, model: Model, output: str, c
     """Start the feed classifier; with ``available_now`` run until caught up."""
     outputs = FeedOutputs(output.rstrip("/"))
     gains = prepare_gains(model, f"{outputs.base}/gains")
-    unique = feed_stream(spark, source, max_files_per_trigger).dropDuplicates(["doc_id"])
+    unique = with_body(feed_stream(spark, source, max_files_per_trigger)).dropDuplicates(["doc_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if store.batch_committed(batch.sparkSession, outputs.hourly, batch_id):

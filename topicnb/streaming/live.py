@@ -46,7 +46,7 @@ def score_with_live_model(spark: SparkSession, feed_source: str, train_source: s
                                            f"{run}/train_checkpoint", rule=base.rule,
                                            available_now=False)
     try:
-        unique = feed_jobs.feed_stream(spark, feed_source).dropDuplicates(["doc_id"])
+        unique = feed_jobs.with_body(feed_jobs.feed_stream(spark, feed_source)).dropDuplicates(["doc_id"])
 
         def per_batch(batch: DataFrame, batch_id: int) -> None:
             if store.batch_committed(batch.sparkSession, out, batch_id):
