@@ -21,7 +21,8 @@ STEP = np.uint64(0xD6E8FEB86659FD93)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
-VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+EXACT_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+VALUES = EXACT_VALUES[LOWER]
 
 #: Bytes of a word ended by white space, and of one ended by any ASCII character but letters and digits.
 NOT_SPACE = np.ones(256, bool)
@@ -67,16 +68,29 @@ def _powers(bits: int, base: np.uint64) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, values: np.ndarray = VALUES) -> np.ndarray:
+    """A hash for each span of bytes, the same for spans whose bytes have equal ``values``."""
+    bits = max(20, len(data).bit_length())
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _powers(bits, BASE)[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(bits, INVERSE)[start])
+
+
+def row_chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last row of consecutive chunks of about ``CHUNK_BYTES``, or of one row."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        yield first, last
+        first = last
+
+
 def split_words(texts: pa.Array, kept: np.ndarray) -> Iterator[Words]:
     """Split every text at the bytes that are not ``kept``; A-Z hash like a-z."""
     data, offsets = text_bytes(texts)
-    first = 0
-    while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+    for first, last in row_chunks(offsets):
         part = data[offsets[first] : offsets[last]]
         bounds = offsets[first : last + 1] - offsets[first]
-        bits = max(20, len(part).bit_length())
-        power, inverse = _powers(bits, BASE), _powers(bits, INVERSE)
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = kept[part]
         begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
@@ -84,10 +98,7 @@ def split_words(texts: pa.Array, kept: np.ndarray) -> Iterator[Words]:
         begins[edge] = inside[edge + 1]
         ends[edge - 1] = inside[edge]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(VALUES[part] * power[: len(part)], out=sums[1:])
-        yield Words(first, last, part, bounds, np.searchsorted(bounds, start, "right") - 1, start, end, mix((sums[end] - sums[start]) * inverse[start]))
-        first = last
+        yield Words(first, last, part, bounds, np.searchsorted(bounds, start, "right") - 1, start, end, span_hashes(part, start, end))
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
