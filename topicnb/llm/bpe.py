@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicnb.llm.columns import table
-from topicnb.llm.words import EXACT_VALUES, row_chunks, span_hashes, text_bytes
+from topicnb.llm.words import EXACT_VALUES, ragged, row_chunks, span_hashes, text_bytes
 
 #: Pieces whose tokens a Python worker remembers; beyond that it starts afresh.
 MEMORY = 1_000_000
@@ -103,12 +103,6 @@ def piece_starts(text: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The indexes ``start`` to ``start + count - 1`` of each list, one after another."""
-    before = np.cumsum(counts) - counts
-    return np.repeat(starts - before, counts) + np.arange(counts.sum())
-
-
 class Vocabulary:
     """A rank file's tokens and merges in DuckDB, and the tokens of pieces met so far."""
 
