@@ -103,11 +103,16 @@ def piece_starts(text: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def token_ranks(lines: bytes) -> dict[bytes, int]:
+    """Each token's bytes and id, from a rank file's lines."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+
+
 class Vocabulary:
     """A rank file's tokens and merges in DuckDB, and the tokens of pieces met so far."""
 
     def __init__(self, lines: bytes) -> None:
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+        self.ranks = token_ranks(lines)
         merges = [(self.ranks[t[:k]], self.ranks[t[k:]], rank) for t, rank in self.ranks.items() for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         a, b, merged = np.array(merges, np.int32).reshape(-1, 3).T
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
