@@ -3,7 +3,8 @@
 Boilerplate shows as a line that many different documents of one host share. Such
 lines are removed, and a document is rejected if little else is left of it. Copies of
 a document share all their lines without being boilerplate, so documents are told
-apart by a fingerprint that copies and near copies have in common.
+apart by a fingerprint that copies and near copies have in common; so do documents of
+which boilerplate is the greater part, which therefore count as few.
 """
 
 from __future__ import annotations
@@ -27,7 +28,12 @@ MAX_REPEATED_PERCENT = 50
 FEW = 64
 
 
-def repeated_words(words: Column) -> Column:
+def word_windows(words: Column) -> Column:
+    """Hashes of all runs of three words."""
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+
+
+def repeated_words(windows: Column) -> Column:
     """Number of words inside three-word windows that occur twice or more in the list."""
 
     def covered(at: Column) -> Column:
@@ -41,32 +47,29 @@ def repeated_words(words: Column) -> Column:
         return let(ordered, lambda s: F.sort_array(F.filter(
             F.transform(s, lambda x, k: F.when((F.get(s, k - 1)["h"] == x["h"]) | (F.get(s, k + 1)["h"] == x["h"]), x["i"])), lambda i: i.isNotNull())))
 
-    def count(windows: Column) -> Column:
-        repeated = let(F.sort_array(windows), lambda s: F.array_distinct(F.filter(s, lambda h, k: F.get(s, k + 1) == h)))
-        return let(repeated, lambda r: F.when(F.size(r) == 0, 0).otherwise(
-            let(F.when(F.size(r) <= FEW, searched(windows, r)).otherwise(sorted_(windows)), covered)))
-
-    return let(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))), count)
+    repeated = let(F.sort_array(windows), lambda s: F.array_distinct(F.filter(s, lambda h, k: F.get(s, k + 1) == h)))
+    return let(repeated, lambda r: F.when(F.size(r) == 0, 0).otherwise(
+        let(F.when(F.size(r) <= FEW, searched(windows, r)).otherwise(sorted_(windows)), covered)))
 
 
 def measures(text: Column) -> Column:
     """One struct with the measures of a text, and what its lines are told apart by; null counts as empty.
 
-    ``print`` is the smallest word hash, which copies with a few changed words mostly
+    ``print`` is the smallest hash of three words, which copies with a few changed words mostly
     share. ``lines`` has hash and length of each line with a word.
     """
     value = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    return let(words(text), lambda w: let(lines, lambda x: F.struct(
+    return let(words(text), lambda w: let(lines, lambda x: let(word_windows(w), lambda runs: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         (F.char_length(value) - F.char_length(F.regexp_replace(value, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(w).cast("long").alias("n_repeat_words"),
-        F.array_min(F.transform(w, lambda v: F.xxhash64(v))).alias("print"),
+        repeated_words(runs).cast("long").alias("n_repeat_words"),
+        F.array_min(runs).alias("print"),
         F.char_length(value).alias("chars"),
         F.transform(x, lambda v: F.struct(line_hash(v).alias("line"), F.char_length(v).alias("chars"))).alias("lines"),
-    )))
+    ))))
 
 
 def line_hash(line: Column) -> Column:
