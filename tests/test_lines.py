@@ -52,3 +52,11 @@ def test_spread_only_when_too_few_splits(spark):
     assert spread(one, 4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(8)
     assert spread(many, 4).rdd.getNumPartitions() == 8
+
+
+def test_carriage_returns_stay_in_the_line(spark, scratch):
+    # Made-up lines, one with a bare carriage return and one ended by both characters.
+    with open(f"{scratch}/a.txt", "wb") as file:
+        file.write(b"CCAT\tone two\rthree\nECAT\tfour\r\nGCAT\tfive\n")
+    rows = {r.byte_offset: r.line for r in read_text_lines(spark, scratch).collect()}
+    assert rows == {0: "CCAT\tone two\rthree", 19: "ECAT\tfour\r", 30: "GCAT\tfive"}

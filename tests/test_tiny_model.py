@@ -181,3 +181,12 @@ def test_many_classes_count_like_few(train, model):
     stats = {r.label: (r.class_docs, r.class_tokens, r.total_docs, r.vocab_size)
              for r in wide.class_stats.collect()}
     assert stats["MCAT"] == (2, 7, fx.N, fx.V) and stats["Z00"] == (0, 0, fx.N, fx.V)
+
+
+def test_a_subset_of_the_classes_keeps_the_totals(train, model):
+    tally = tr.tallies(train, model.classes)
+    every = {r.label: r for r in model.class_stats.collect()}
+    for label in model.classes:
+        part = tr.model_from_tallies(tally, [label])
+        assert part.class_stats.collect() == [every[label]]
+        assert {r.label for r in part.term_counts.select("label").distinct().collect()} <= {label}

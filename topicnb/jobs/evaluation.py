@@ -68,6 +68,12 @@ GROUP BY ALL
 """
 
 
+def confusion_counts_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test documents per gold class and predicted class, classes matched as whole codes."""
+    model, wide = _wide(spark, data_dir, rule="code")
+    return ev.confusion_counts(sc.predictions(wide), model.classes, "code")
+
+
 def per_class_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of every class on the test documents."""
     model, wide = _wide(spark, data_dir)

@@ -193,20 +193,26 @@ def stats_rows(summary: list, classes: Sequence[str]) -> list[tuple]:
              int(per[c].tokens or 0) if c in per else 0, total_docs, vocab) for c in classes]
 
 
+def of_classes(tally: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The tallies of the listed classes and of the NULL class, which holds the totals."""
+    return tally.filter(F.col("label").isNull() | F.col("label").isin(list(classes)))
+
+
 def stats_from_tallies(tally: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The K-row class statistics from the tallies of :func:`tallies`.
 
-    The tallies hold only the listed classes and the NULL class, so one
-    aggregation yields at most K + 1 rows; they are collected and the
-    statistics are returned as a small local table.
+    The tallies may hold further classes; only the listed ones and the NULL
+    class are read, so one aggregation yields at most K + 1 rows. They are
+    collected and the statistics are returned as a small local table.
     """
     classes = check_classes(classes)
-    summary = tally_summary(tally).limit(len(classes) + 1).collect()
+    summary = tally_summary(of_classes(tally, classes)).collect()
     return tally.sparkSession.createDataFrame(stats_rows(summary, classes), schemas.CLASS_STATS)
 
 
 def model_from_tallies(tally: DataFrame, classes: Sequence[str], rule: str = "substring") -> Model:
     """A model over stored tallies, with its per-class constants already known."""
+    tally = of_classes(tally, classes)
     stats = stats_from_tallies(tally, classes)
     counts = tally.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
     vocab = tally.filter(F.col("label").isNull() & F.col("token").isNotNull()).select("token")

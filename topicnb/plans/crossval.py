@@ -75,7 +75,7 @@ def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
         for f in range(folds)])).alias("_x"))
         .select("label", "token", "_x.fold", "_x.n").filter(F.col("n") > 0))
     # Statistics of all fold models from one aggregation: folds x (K + 1) rows.
-    summary = tally_summary(rest, ["fold"]).limit(folds * (len(classes) + 1)).collect()
+    summary = tally_summary(rest, ["fold"]).collect()
     consts = [constants_from_rows(stats_rows([r for r in summary if r.fold == f], classes))
               for f in range(folds)]
 

@@ -88,11 +88,11 @@ def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     """Read raw text files into a line table.
 
     ``byte_offset`` is the position of the line's first byte, assuming lines
-    end with a single line feed. Lines of one file keep their order: a
+    end with a single line feed; a carriage return is part of its line. Lines of one file keep their order: a
     file split is read in order and splits are ordered by their start.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.text(paths)
+    raw = (spark.read.text(paths, lineSep="\n")
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_pos"),
