@@ -60,21 +60,29 @@ class Examples:
     """Labelled vectors in blocks, with each block's largest weight of every term."""
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray) -> None:
-        order = np.lexsort((ids, vectors.argmax(axis=1)))
-        self.ids, self.toxic, self.vectors = ids[order], toxic[order], vectors[order].astype(np.float32)
-        self.largest = np.stack([self.vectors[k : k + BLOCK].max(axis=0) for k in range(0, len(ids), BLOCK)]) if len(ids) else np.zeros((0, vectors.shape[1]), np.float32)
+        order = np.lexsort((ids, vectors.argmax(axis=1))) if len(ids) else np.zeros(0, int)
+        self.ids, self.toxic = ids[order], toxic[order]
+        self.by_term = np.ascontiguousarray(vectors[order].T, np.float32)
+        self.largest = np.maximum.reduceat(self.by_term, np.arange(0, len(ids), BLOCK), axis=1) if len(ids) else self.by_term
+
+    def cosines(self, blocks: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples in some blocks, nearest first, and their cosines."""
+        rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        rows = rows[rows < len(self.ids)]
+        found = weights @ self.by_term[at[:, None], rows]
+        first = np.argsort(-found, kind="stable")[:NEIGHBOURS]
+        return rows[first], found[first]
 
     def nearest(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples to a vector given by its terms, and their cosines, all positive."""
-        bounds = self.largest[:, at] @ weights
-        best, cosines = np.zeros(0, int), np.zeros(0, np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= (cosines[-1] if len(best) == NEIGHBOURS else 0):
-                break
-            rows = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            best, cosines = np.append(best, rows), np.append(cosines, self.vectors[rows][:, at] @ weights)
-            first = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
-            best, cosines = best[first], cosines[first]
+        bounds = weights @ self.largest[at]
+        order = np.argsort(-bounds, kind="stable")
+        best, cosines = self.cosines(order[:4], at, weights)
+        least = cosines[-1] if len(best) == NEIGHBOURS else 0
+        more = self.cosines(order[4:][bounds[order[4:]] > least], at, weights)
+        best, cosines = np.append(best, more[0]), np.append(cosines, more[1])
+        first = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
+        best, cosines = best[first], cosines[first]
         return best[cosines > 0], cosines[cosines > 0]
 
 
