@@ -2,7 +2,7 @@
 
 Texts are TF-IDF vectors over word beginnings that are more frequent in toxic examples
 than in others. The labelled examples form an inverted index in blocks that keeps the
-largest weight of every term in each block: a block is scored only while this bound can
+largest weight of every term in each block: a block is scored only if this bound can
 still change the nearest neighbours, so the neighbours are exact.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicnb.llm.columns import saved, table
-from topicnb.llm.words import ALPHANUMERIC, span_hashes, split_words
+from topicnb.llm.words import ALPHANUMERIC, ragged, span_hashes, split_words
 
 #: A word stands for its first so many bytes (or all of it), once for each length.
 LENGTHS = (4, 6)
@@ -57,21 +57,32 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Examples:
-    """Labelled vectors in blocks, with each block's largest weight of every term."""
-
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, vectors: np.ndarray) -> None:
-        order = np.lexsort((ids, vectors.argmax(axis=1))) if len(ids) else np.zeros(0, int)
-        self.ids, self.toxic = ids[order], toxic[order]
-        self.by_term = np.ascontiguousarray(vectors[order].T, np.float32)
-        self.largest = np.maximum.reduceat(self.by_term, np.arange(0, len(ids), BLOCK), axis=1) if len(ids) else self.by_term
+    """An inverted index of labelled vectors: each term's examples in blocks, with the largest weight of every block."""
+
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, count: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> None:
+        """From the examples' ids and labels, and the ``count`` terms and weights of each, one after another."""
+        example = np.repeat(np.arange(len(ids)), count)
+        heaviest = term[np.lexsort((-weight, example))[np.cumsum(count) - count]]
+        order = np.lexsort((ids, heaviest))
+        self.ids, self.toxic, self.blocks = ids[order], toxic[order], -(-len(ids) // BLOCK)
+        example = np.argsort(order)[example]
+        order = np.lexsort((example, term))
+        self.example, self.weight = example[order], weight[order]
+        block = term[order] * self.blocks + self.example // BLOCK
+        self.start = np.searchsorted(block, np.arange(n_terms * self.blocks + 1))
+        self.largest = np.zeros(n_terms * self.blocks, np.float32)
+        np.maximum.at(self.largest, block, self.weight)
+        self.largest = self.largest.reshape(n_terms, self.blocks)
 
     def cosines(self, blocks: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples in some blocks, nearest first, and their cosines."""
-        rows = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        rows = rows[rows < len(self.ids)]
-        found = weights @ self.by_term[at[:, None], rows]
-        first = np.argsort(-found, kind="stable")[:NEIGHBOURS]
-        return rows[first], found[first]
+        """The nearest examples in some blocks, nearest first, and their cosines, all positive."""
+        part = at[:, None] * self.blocks + blocks
+        count = self.start[part + 1] - self.start[part]
+        place = ragged(self.start[part].ravel(), count.ravel())
+        found = np.bincount(self.example[place], self.weight[place] * np.repeat(weights, count.sum(axis=1)))
+        rows = np.flatnonzero(found)
+        first = rows[np.argsort(-found[rows], kind="stable")[:NEIGHBOURS]]
+        return first, found[first]
 
     def nearest(self, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples to a vector given by its terms, and their cosines, all positive."""
@@ -79,11 +90,10 @@ class Examples:
         order = np.argsort(-bounds, kind="stable")
         best, cosines = self.cosines(order[:4], at, weights)
         least = cosines[-1] if len(best) == NEIGHBOURS else 0
-        more = self.cosines(order[4:][bounds[order[4:]] > least], at, weights)
+        more = self.cosines(order[4:][bounds[order[4:]] > least - 1e-6], at, weights)
         best, cosines = np.append(best, more[0]), np.append(cosines, more[1])
         first = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
-        best, cosines = best[first], cosines[first]
-        return best[cosines > 0], cosines[cosines > 0]
+        return best[first], cosines[first]
 
 
 def vectors(texts: pa.Array, known: np.ndarray, idf: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -114,11 +124,10 @@ def learned(labelled: DataFrame) -> dict:
             yield pa.RecordBatch.from_pylist(rows, pa.schema({"id": pa.int64(), "toxic": pa.int32(), "terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float32())}))
 
     rows = labelled.mapInArrow(examples, "id long, toxic int, terms array<int>, weights array<float>").toArrow()
-    dense = np.zeros((len(rows), len(known)), np.float32)
-    for k, (at, weights) in enumerate(zip(rows["terms"].to_pylist(), rows["weights"].to_pylist())):
-        dense[k, at] = weights
-    without = (toxic - sum(rows["toxic"].to_pylist())) / max(total - len(rows), 1)
-    return {"known": known, "idf": idf, "share": share, "without": without, "examples": Examples(rows["id"].to_numpy(), rows["toxic"].to_numpy(), dense)}
+    count, term, weight = np.array([len(x) for x in rows["terms"]], int), rows["terms"].combine_chunks().flatten(), rows["weights"].combine_chunks().flatten()
+    index = Examples(rows["id"].to_numpy(), rows["toxic"].to_numpy(), count, term.to_numpy().astype(int), weight.to_numpy(), len(known))
+    without = (toxic - int(index.toxic.sum())) / max(total - len(rows), 1)
+    return {"known": known, "idf": idf, "share": share, "without": without, "examples": index}
 
 
 def scorer(model: Broadcast) -> Callable[[Column], Column]:
