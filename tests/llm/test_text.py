@@ -151,6 +151,34 @@ def test_toxicity_finds_the_exact_nearest(spark):
     assert all((found[k]["score"] >= 0.3) == (k % 5 == 0) for k in range(300)) and found[999]["score"] < 0.3
 
 
+def test_block_search_equals_a_full_one():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    vectors = np.where(rng.random((700, 40)) < 0.1, rng.random((700, 40)), 0).astype(np.float32)
+    vectors[:, 0] += ~vectors.any(axis=1)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    row, term = np.nonzero(vectors)
+    index = toxicity.Examples(np.arange(700), np.zeros(700, int), np.bincount(row), term, vectors[row, term], 40)
+    for vector in vectors[:100]:
+        near, cosines = index.nearest(np.flatnonzero(vector), vector[vector > 0])
+        expected = np.sort(vectors @ vector)[::-1][: toxicity.NEIGHBOURS]
+        assert cosines == pytest.approx(expected[expected > 0], abs=1e-5)
+        assert vectors[index.ids[near]] @ vector == pytest.approx(cosines, abs=1e-5)
+
+
+def test_lm_scores_unseen_texts_of_the_same_kind_higher(monkeypatch):
+    monkeypatch.setattr(lm, "STEPS", 30)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    rng = random.Random(5)
+    model = lm.trained([prose(rng, 80) for _ in range(40)], ranks)
+    text = prose(rng, 80)
+    mixed = "".join(rng.sample(text, len(text)))
+    one, other, again, nothing = lm.text_scores([text, mixed, text, None], model, ranks)
+    assert one == pytest.approx(again, rel=1e-4) and 0.7 * other < one < 0 and nothing < 0
+
+
 def test_lm_counts_every_token_once(monkeypatch):
     import numpy as np
 
@@ -160,7 +188,7 @@ def test_lm_counts_every_token_once(monkeypatch):
     symbols = rng.integers(2, 9, count.sum())
     read, following, text = lm.spans(symbols, count)
     assert following[following >= 0].tolist() == symbols.tolist()
-    model = lm.Attention(np.ones((lm.SYMBOLS, lm.SYMBOLS)))
+    model = lm.Attention(lm.recent(read)[following >= 0], following[following >= 0])
     model.train(read, following)
     total = np.exp([model.log_probabilities(read[:1], np.full((1, lm.SPAN), s))[0, 0] for s in range(lm.SYMBOLS)]).sum()
     assert total == pytest.approx(1, abs=1e-4)
