@@ -86,6 +86,24 @@ def test_repeated_lines(spark):
     assert out == {1: (f"{one}\n{two}", 0), 2: (f"short line\n{three}", 1), 3: ("", 1), 4: (None, 0), 5: ("short line\nshort line", 0), 6: ("", 0)}
 
 
+def test_similar_lines_all_meet(spark):
+    rng = random.Random(11)
+    rows = []
+    for n in [*range(5, 13), 16, 20, 30] * 6:
+        line = prose(rng, n).split()
+        other = list(line)
+        for k in rng.sample(range(n), max(1, n // 7)):
+            other[k] = prose(rng, 1)
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(other))]
+    rows += [(1000, "ab cd ef gh ijk lmn"), (1001, "ab cd ef gh ijk opq n"), (1002, "aa bb cc dd eeeeeeee"), (1003, "aa bb cc dd eeeewxyz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    pairs = docs.toDF("a", "x").crossJoin(docs.toDF("b", "y")).where("a < b and 5 * levenshtein(x, y) <= greatest(length(x), length(y))")
+    later = {r.b for r in pairs.collect()}
+    assert len(later) > 40 and 1003 in later
+    found = {r.doc_id for r in lines.deduplicated(docs, "removed").where("removed > 0").collect()}
+    assert found == later
+
+
 def test_quality(spark, docs, texts):
     found = {r.doc_id: r for r in quality.judged(docs).collect()}
     for k, text in enumerate(texts):
