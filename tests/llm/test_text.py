@@ -64,6 +64,16 @@ def test_similar_documents(docs, texts):
     assert jaccard.similar_documents(empty(docs)).count() == 0
 
 
+def test_documents_without_an_id_leave_the_others_linked(spark):
+    rng = random.Random(12)
+    one, two = prose(rng, 60), prose(rng, 60)
+    docs = spark.createDataFrame([(1, one), (None, one), (2, one), (3, two), (None, "a b c d e f")], "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect() if r.doc_id)
+    assert found == [(1, 56, 1), (2, 56, 1), (3, 56, 3)]
+    assert sorted((r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).where("doc_id is null").collect()) == [(2, None), (56, None)]
+    assert sorted(r.doc_id or 0 for r in jaccard.one_of_each(docs).collect()) == [0, 0, 1, 3]
+
+
 def test_passages(spark, docs, texts, monkeypatch):
     items = [(7, " ".join(texts[2].upper().split()[5:20])), (8, "one two"), (9, None), (10, "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

@@ -219,11 +219,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """Each document's ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Documents link if they share ``PERCENT`` percent of their n-grams. Ids are integers.
-    A document without words has no n-grams and no links. Rows with the same id count as
-    one document. Returns one row (``doc_id`` and these two) for each row of ``docs``.
+    A document without words has no n-grams and no links, one without an id no links and
+    no component. Rows with the same id count as one document. Returns one row (``doc_id`` and these two) for each row of ``docs``.
     """
     spark = docs.sparkSession
-    own = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    own = every.where("id is not null")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = own.mapInArrow(dealt_grams(buckets), "bucket int, grams binary, owner binary, ids binary")
     counted = saved(dealt.groupBy("bucket").applyInArrow(count_bucket, "id long, total long, shared long, documents long"), "ngrams")
@@ -250,14 +251,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     linked = components(near.union(same))
     out = own.select("id").join(counts, "id", "left").join(linked, "id", "left")
-    return out.select(F.col("id").alias("doc_id"), F.coalesce("total", F.lit(0)).alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    out = out.select(F.col("id").alias("doc_id"), F.coalesce("total", F.lit(0)).alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    nameless = every.where("id is null").select("id", F.size(set_column(frequent)(F.col("text"))["grams"]).cast("long"), F.lit(None).cast("long"))
+    return out.union(nameless)
 
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that are the first, by id, of their connected group."""
+    """The documents that are the first, by id, of their connected group, and those without an id."""
     own = fresh_name(docs)
-    first = similar_documents(docs, doc_id, text).where("doc_id = component_id").select(F.col("doc_id").alias(own)).distinct()
-    return docs.join(first, F.col(doc_id) == F.col(own), "left_semi")
+    others = similar_documents(docs, doc_id, text).where("doc_id <> component_id").select(F.col("doc_id").alias(own)).distinct()
+    return docs.join(others, F.col(doc_id) == F.col(own), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
