@@ -161,6 +161,12 @@ def test_page_text():
     assert html.page_text("<div>" * 3000 + "deep") == "deep" and html.page_text(None) is None
 
 
+def test_head_without_an_end_tag_ends_at_the_first_content():
+    assert html.page_text("<html><head>\n<meta charset=utf-8><title>t</title><style>p {}</style>\n<h1>One</h1><p>two") == "One\n\ntwo"
+    assert html.page_text("<head><title>t</title> plain <b>text</b>") == "plain text"
+    assert html.page_text("<head><title>t</title><script>x = 1</script></head><body>shown") == "shown"
+
+
 def test_language(spark):
     rng = random.Random(8)
     kinds = {"x": "th er on and ing".split(), "y": "que los ción ar ña".split()}

@@ -27,6 +27,8 @@ ENDS = {
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: Elements that may stand in a head; any other one, and text, ends a head left open.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
 PARAGRAPH_SCOPE = {"td", "th", "table", "button", "li", "body"}
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Elements nested deeper are taken as part of the one at this depth.
@@ -52,7 +54,13 @@ class TreeBuilder(HTMLParser):
             if self.open[k].tag in scope:
                 return
 
+    def end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS:
             self.close_open(*ENDS[tag])
         elif tag in BLOCKS:
@@ -70,6 +78,8 @@ class TreeBuilder(HTMLParser):
         self.close_open({tag}, {"table"} if tag not in ("table", "body", "html") else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         self.open[-1].children.append(data)
 
 
