@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from topicnb import schemas
+from topicnb.jobs import streams
 from topicnb.operators import scoring as sc
 from topicnb.operators import training as tr
 from topicnb.sources.corpus import documents, with_tokens
@@ -91,3 +92,15 @@ def test_utc_hour_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.s == int(dt.datetime(2026, 3, 2, 9, 0, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_live_model_learns_between_feed_batches(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    received = spark.read.parquet(f"{folder}/doc_stream.parquet").where(r"text rlike '[A-Za-z0-9_]'")
+    times = [r[0] for r in spark.read.parquet(f"{folder}/train_arrivals.parquet").groupBy("file_path", "byte_offset")
+             .agg(F.min("arrived_at").alias("at")).select("at").distinct().collect()]
+    first = {r.doc_id: sum(t <= r.at for t in times) for r in received.groupBy("doc_id").agg(F.min("received_at").alias("at")).collect()}
+    rows = streams.stream_score_with_live_model(spark, folder).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(first)
+    assert all(first[r.doc_id] <= r.model_batches <= first[r.doc_id] + 1 for r in rows)
+    assert max(r.model_batches for r in rows) > 1

@@ -2,14 +2,16 @@
 
 A table file is read as a stream through a glob that matches exactly that
 file, standing for a landing folder; the file source then treats it as one
-arrived file. Each job runs its stream until it has caught up
+arrived file. Only the live model's tables land in several batches. Each job runs its stream until it has caught up
 (``availableNow``) and returns the committed result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topicnb import schemas
 from topicnb.jobs import tables
 from topicnb.jobs.stored import STORED_SCORING_TEMPLATE
 from topicnb.session import scratch_folder
@@ -99,12 +101,25 @@ def stream_score_with_live_model(spark: SparkSession, data_dir: str) -> DataFram
 
     The stored model is the starting point; every committed batch of the
     training stream is added to it (counts and statistics as in the model
-    merges). Each feed batch is scored with the model as of the time it is
-    processed, and its rows record how many training batches that model had.
+    merges). Both tables land in the order of their arrival times: articles
+    received between two training batches are scored once the earlier batch is
+    committed, while the later one is learned. A training line that arrives
+    again counts once. The rows record how many training batches their model had.
     """
     from topicnb.streaming.live import score_with_live_model
 
     run = scratch_folder(spark, "live")
-    return score_with_live_model(
-        spark, stream_source(data_dir, "doc_stream"), stream_source(data_dir, "train_lines"),
-        tables.stored(spark, data_dir), tables.classes(spark, data_dir), run)
+    place = ["file_path", "byte_offset"]
+    read = lambda name: spark.read.parquet(tables.path(data_dir, name))
+    first = read("train_arrivals").groupBy(place).agg(F.min(F.unix_micros("arrived_at")).alias("at"))
+    read("train_lines").join(first.where("at is not null"), place).write.parquet(f"{run}/lines")
+    lines = spark.read.parquet(f"{run}/lines")
+    times = sorted(r["at"] for r in lines.select("at").distinct().collect())
+    feed = read("doc_stream").withColumn("at", F.coalesce(F.unix_micros("received_at"), F.lit(0)))
+    base, classes = tables.stored(spark, data_dir), tables.classes(spark, data_dir)
+    for k, (since, until) in enumerate(zip([-1, *times], [*times, 1 << 62])):
+        if until in times or not times:
+            lines.where(F.col("at") == until).select(schemas.LINES.names).write.parquet(f"{run}/landed_lines/{k:06}")
+        feed.where((F.col("at") >= since) & (F.col("at") < until)).drop("at").write.parquet(f"{run}/landed_feed/{k:06}")
+        scored = score_with_live_model(spark, f"{run}/landed_feed/*", f"{run}/landed_lines/*", base, classes, run)
+    return scored
