@@ -4,10 +4,10 @@ Only the longest windows are counted: every word leads one window of ``LONGEST``
 padded where its piece of text ends. A ROLLUP sums them into the counts of all shorter
 beginnings, since a phrase occurs once for each window that it begins.
 
-Most windows hold a pair of neighbours too rare for any phrase. A sieve, counted first,
-tells so: word pairs share a fixed number of counters, so none is ever undercounted, and
-windows are padded from the first pair that stays below ``LEAST`` on. This changes no
-count that matters and keeps what is shuffled small.
+Most windows go beyond what occurs often enough for a phrase. Sieves, counted first, tell
+where: runs of words share a fixed number of counters, so none is ever undercounted, and a
+window is padded from the word on that makes it too rare. This changes no count that
+matters and keeps what is shuffled small.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicnb.llm.columns import saved, table
-from topicnb.llm.words import LOWER, Words, ragged, split_words
+from topicnb.llm.jaccard import pack, unpack
+from topicnb.llm.words import BASE, LOWER, Words, mix, ragged, split_words
 
 #: Words of the longest phrases.
 LONGEST = 4
@@ -31,8 +32,10 @@ LEAST = 30
 REPLACES = 80
 #: Phrases of each language.
 BEST = 2000
-#: Counters of the sieve, in shards that are summed one by one.
-COUNTERS, SHARDS = 1 << 24, 64
+#: A sieve has a counter per 16 bytes of text or more, up to 2**30 (one bit each is broadcast), in shards summed one by one.
+LEAST_BITS, MOST_BITS, SHARD_BITS = 16, 30, 6
+#: Counters that a task gathers before it hands them on.
+GATHERED = 1 << 22
 
 WORDS = [f"w{k + 1}" for k in range(LONGEST)]
 
@@ -51,40 +54,61 @@ def followed(words: Words) -> np.ndarray:
     return out
 
 
-def counters(words: Words) -> np.ndarray:
-    """The counter of each word and its next one."""
-    pair = words.hash.copy()
-    pair[:-1] = pair[:-1] * np.uint64(3) + words.hash[1:]
-    return (pair >> np.uint64(40)).astype(np.int64) % COUNTERS
+def runs(words: Words, sieves: list[np.ndarray], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... words from each word on, their counter and whether they may be a phrase.
 
+    Each sieve tells this for two lengths; the two after the last sieve's are given, too.
+    """
+    joined, hashes, may = followed(words), words.hash, np.ones(len(words.hash), bool)
+    for k in range(min(LONGEST, 2 * len(sieves) + 2)):
+        if k:
+            hashes, may = mix(hashes * BASE + np.roll(words.hash, -k)), may & np.roll(may, -1) & joined
+        counter = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+        if k < 2 * len(sieves):
+            may = may & (sieves[k // 2][counter >> 3] >> (7 - (counter & 7)) & 1).astype(bool)
+        yield counter, may
+
+
+def count_runs(sieves: Broadcast, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The counters of the runs for which there is no sieve yet, by shard."""
+
+    def shards(found: list[np.ndarray]) -> pa.RecordBatch:
+        counter, count = np.unique(np.concatenate(found), return_counts=True)
+        edges = np.searchsorted(counter, np.arange((1 << SHARD_BITS) + 1) << (bits - SHARD_BITS))
+        rows = [(k, pack(counter[a:b]), count[a:b].astype(np.int32).tobytes()) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(list(zip(*rows)) or [[]] * 3, (pa.int32(), pa.binary(), pa.binary()))], ["shard", "counters", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in batches:
+            for words in split_words(batch.column(0), IN_WORD):
+                found += [counter[may] for counter, may in list(runs(words, sieves.value, bits))[2 * len(sieves.value) :]]
+                if sum(map(len, found)) > GATHERED:
+                    yield shards(found)
+                    found = []
+        if found:
+            yield shards(found)
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counters of a partition's word pairs, up to ``LEAST`` each."""
-    total = np.zeros(COUNTERS, np.uint8)
-    for batch in batches:
-        for words in split_words(batch.column(0), IN_WORD):
-            at, count = np.unique(counters(words)[followed(words)], return_counts=True)
-            total[at] = np.minimum(total[at] + count, LEAST)
-    for shard, own in enumerate(np.split(total, SHARDS)):
-        yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([own.tobytes()])], ["shard", "counts"])
+    return count
 
 
-def frequent_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def frequent_runs(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For each shard of a partition sorted by shard, a bit per counter that reaches ``LEAST`` over all its rows."""
-    shard, total = None, None
 
-    def bits() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([np.packbits(total >= LEAST).tobytes()])], ["shard", "bits"])
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, total = None, None
+        result = lambda: pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([np.packbits(total >= LEAST).tobytes()])], ["shard", "bits"])
+        for batch in batches:
+            for own, counters, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if own != shard:
+                    if shard is not None:
+                        yield result()
+                    shard, total = own, np.zeros(1 << (bits - SHARD_BITS), np.int64)
+                total[unpack(counters.as_buffer()).astype(np.int64) - (own << (bits - SHARD_BITS))] += np.frombuffer(counts.as_buffer(), np.int32)
+        if shard is not None:
+            yield result()
 
-    for batch in batches:
-        for own, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if own != shard:
-                if shard is not None:
-                    yield bits()
-                shard, total = own, np.zeros(COUNTERS // SHARDS, np.uint8)
-            total = np.minimum(total + np.frombuffer(counts.as_buffer(), np.uint8), LEAST)
-    if shard is not None:
-        yield bits()
+    return frequent
 
 
 def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
@@ -93,11 +117,10 @@ def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(LOWER[data[ragged(start, end - start)]])])
 
 
-def windows_of(sieve: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The windows of each batch's texts (``lang``, ``w1`` to ``w4``, padded with empty words) and their number ``n``."""
+def windows_of(sieves: Broadcast, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows of each batch's texts (``lang`` and the words, padded with empty ones) and their number ``n``."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(np.frombuffer(sieve.value, np.uint8)).astype(bool)
         for batch in batches:
             langs = batch.column(1).dictionary_encode()
             lang = langs.indices.to_numpy()
@@ -105,12 +128,8 @@ def windows_of(sieve: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 if not len(words.hash):
                     continue
                 _, first, word = np.unique(words.hash, return_index=True, return_inverse=True)
-                goes_on = followed(words) & frequent[counters(words)]
-                columns, inside = [lang[words.first + words.row], word], np.ones(len(word), bool)
-                for k in range(1, LONGEST):
-                    inside = inside[: len(word) - k] & goes_on[k - 1 : len(word) - 1]
-                    inside = np.concatenate([inside, np.zeros(len(word) - len(inside), bool)])
-                    columns.append(np.where(inside, np.roll(word, -k), len(first)))
+                columns = [lang[words.first + words.row]]
+                columns += [np.where(may, np.roll(word, -k), len(first)) for k, (_, may) in enumerate(runs(words, sieves.value, bits))]
                 order = np.lexsort(columns)
                 new = np.ones(len(order), bool)
                 new[1:] = np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0)
@@ -128,11 +147,18 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     Phrases with fewer than ``LEAST`` occurrences may be missing or have too few. A
     language's phrase without words counts all its words.
     """
-    pairs = docs.select("text").mapInArrow(count_pairs, "shard int, counts binary")
-    shards = pairs.repartition("shard").sortWithinPartitions("shard").mapInArrow(frequent_pairs, "shard int, bits binary").collect()
-    bits = {s.shard: bytes(s.bits) for s in shards}
-    sieve = docs.sparkSession.sparkContext.broadcast(b"".join(bits.get(k, bytes(COUNTERS // SHARDS // 8)) for k in range(SHARDS)))
-    windows = docs.select("text", "lang").mapInArrow(windows_of(sieve), ", ".join(f"{c} string" for c in ["lang", *WORDS]) + ", n long")
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(MOST_BITS, max(LEAST_BITS, (size // 16).bit_length()))
+    sieves = spark.sparkContext.broadcast([])
+    while 2 * len(sieves.value) < LONGEST:
+        shards = docs.select("text").mapInArrow(count_runs(sieves, bits), "shard int, counters binary, counts binary")
+        shards = shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(frequent_runs(bits), "shard int, bits binary")
+        sieve = np.zeros((1 << SHARD_BITS, 1 << (bits - SHARD_BITS - 3)), np.uint8)
+        for row in shards.toLocalIterator():
+            sieve[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
+        sieves = spark.sparkContext.broadcast([*sieves.value, sieve.ravel()])
+    windows = docs.select("text", "lang").mapInArrow(windows_of(sieves, bits), ", ".join(f"{c} string" for c in ["lang", *WORDS]) + ", n long")
     counts = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f")).where("lang is not null")
     phrase = F.array_compact(F.array(*WORDS))
     return counts.select("lang", phrase.alias("phrase"), "f").where(~F.array_contains("phrase", ""))
