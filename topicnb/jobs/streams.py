@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from topicnb import schemas
 from topicnb.jobs import tables
+from topicnb.jobs.sql import CORPUS_CTES
 from topicnb.jobs.stored import STORED_SCORING_TEMPLATE
 from topicnb.session import scratch_folder
 from topicnb.streaming import feed as feed_jobs
 from topicnb.streaming import files as file_jobs
 from topicnb.streaming import training as train_jobs
+from topicnb.streaming import versions
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -123,3 +125,66 @@ def stream_score_with_live_model(spark: SparkSession, data_dir: str) -> DataFram
         feed.where((F.col("at") >= since) & (F.col("at") < until)).drop("at").write.parquet(f"{run}/landed_feed/{k:06}")
         scored = score_with_live_model(spark, f"{run}/landed_feed/*", f"{run}/landed_lines/*", base, classes, run)
     return scored
+
+
+def stream_live_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy over tagged feed articles, by the training batches that the learning model had.
+
+    The stored model is the starting point. The training lines land as delivered, with
+    their arrival times, and both tables are read as streams.
+    """
+    run = scratch_folder(spark, "live_accuracy")
+    arrivals = spark.read.parquet(tables.path(data_dir, "train_arrivals"))
+    tables.lines(spark, data_dir, "train_lines").join(arrivals, ["file_path", "byte_offset"]).write.parquet(f"{run}/lines")
+    versions.learn(spark, f"{run}/lines", tables.classes(spark, data_dir), f"{run}/learned", f"{run}/lines_checkpoint")
+    versions.follow(spark, stream_source(data_dir, "doc_stream"), tables.stored(spark, data_dir),
+                    f"{run}/learned", f"{run}/scored", f"{run}/feed_checkpoint")
+    return versions.accuracy_by_batches(spark, f"{run}/scored")
+
+
+STREAM_LIVE_MODEL_ACCURACY_SQL = CORPUS_CTES + r""",
+stored_counts AS (
+  SELECT string_split_regex(line, '\s+')[1] AS label, string_split_regex(line, '\s+')[2] AS token,
+         CAST(string_split_regex(line, '\s+')[3] AS BIGINT) AS n
+  FROM model_counts),
+first_arrival AS (SELECT file_path, byte_offset, min(arrived_at) AS came FROM train_arrivals GROUP BY ALL),
+arrived AS (SELECT t.labels, t.tokens, f.came FROM train_tok t JOIN first_arrival f USING (file_path, byte_offset)),
+versions AS (
+  SELECT 0 AS b, TIMESTAMP '1900-01-01' AS came
+  UNION ALL SELECT row_number() OVER (ORDER BY came), came FROM (SELECT DISTINCT arrived_at AS came FROM train_arrivals)),
+changes AS (
+  SELECT c.label, token, came, count(*) AS n
+  FROM (SELECT labels, came, unnest(tokens) AS token FROM arrived) a JOIN classes c ON contains(a.labels, c.label) GROUP BY ALL),
+fresh AS (
+  SELECT token, min(came) AS came FROM (SELECT came, unnest(tokens) AS token FROM arrived)
+  WHERE token NOT IN (SELECT token FROM stored_counts) GROUP BY token),
+per_class AS (
+  SELECT v.b, s.label, any_value(s.class_docs) + count(a.came) AS class_docs,
+         any_value(s.class_tokens) + coalesce(sum(len(a.tokens)), 0) AS class_tokens
+  FROM versions v CROSS JOIN model_stats s LEFT JOIN arrived a ON a.came <= v.came AND contains(a.labels, s.label) GROUP BY ALL),
+whole AS (
+  SELECT v.b, (SELECT any_value(total_docs) FROM model_stats) + (SELECT count(*) FROM arrived a WHERE a.came <= v.came) AS total_docs,
+         (SELECT any_value(vocab_size) FROM model_stats) + (SELECT count(*) FROM fresh f WHERE f.came <= v.came) AS vocab_size
+  FROM versions v),
+articles AS (
+  SELECT doc_id, min(received_at) AS received_at, arg_min(coalesce(labels, chr(0)), received_at) AS labels, arg_min(text, received_at) AS text
+  FROM doc_stream WHERE regexp_matches(coalesce(text, ''), '[A-Za-z0-9_]') GROUP BY doc_id),
+terms AS (
+  SELECT doc_id, labels, token, count(*) AS tf, (SELECT max(b) FROM versions v WHERE v.came <= received_at) AS b
+  FROM (SELECT doc_id, labels, received_at, unnest(list_filter(string_split_regex(
+          regexp_replace(text, '[^A-Za-z0-9_ \t\n\r\x0B\f]+', '', 'g'), '[ \t\n\r\x0B\f]+'), lambda x: x <> '')) AS token
+        FROM articles WHERE labels <> chr(0)) GROUP BY doc_id, labels, received_at, token),
+counts AS (
+  SELECT b, label, token, sum(n) AS n FROM (
+    SELECT v.b, label, token, n FROM versions v CROSS JOIN stored_counts
+    UNION ALL SELECT v.b, label, token, n FROM versions v JOIN changes c ON c.came <= v.came) GROUP BY ALL),
+scores AS (
+  SELECT t.doc_id, t.labels, t.b, p.label, any_value(ln((p.class_docs + 0.25) / (w.total_docs + 1.0)))
+         + sum(t.tf * ln((coalesce(c.n, 0) + 1.0 / w.vocab_size) / (p.class_tokens + 1.0))) AS score
+  FROM terms t JOIN per_class p USING (b) JOIN whole w USING (b)
+  LEFT JOIN counts c ON c.b = t.b AND c.label = p.label AND c.token = t.token GROUP BY t.doc_id, t.labels, t.b, p.label),
+preds AS (SELECT doc_id, labels, b, arg_min(label, (-score, label)) AS predicted FROM scores GROUP BY ALL)
+SELECT b::BIGINT AS model_batches, count_if(contains(labels, predicted))::BIGINT AS correct, count(*)::BIGINT AS total,
+       count_if(contains(labels, predicted)) / count(*)::DOUBLE AS accuracy
+FROM preds GROUP BY b
+"""
