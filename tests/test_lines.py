@@ -6,7 +6,7 @@ import pandas as pd
 
 from topicnb import schemas
 from topicnb.sources.corpus import record_ids
-from topicnb.sources.lines import line_numbers, read_text_lines, spread
+from topicnb.sources.lines import line_numbers, read_text_lines, read_text_pieces, spread, write_text_files
 
 
 def _brute_force(rows):
@@ -60,3 +60,29 @@ def test_carriage_returns_stay_in_the_line(spark, scratch):
         file.write(b"CCAT\tone two\rthree\nECAT\tfour\r\nGCAT\tfive\n")
     rows = {r.byte_offset: r.line for r in read_text_lines(spark, scratch).collect()}
     assert rows == {0: "CCAT\tone two\rthree", 19: "ECAT\tfour\r", 30: "GCAT\tfive"}
+
+
+def test_offsets_over_splits_and_pieces(spark, scratch):
+    # Made-up lines: blank, repeated, with outer spaces, carriage returns and several scripts.
+    texts = ["", " CCAT\tone ", "same", "same", "ECAT\tκαφές\r", " x", "MCAT\t" + "y" * 90]
+    rows = [(f"/news/{k % 3} é=%.txt", 50 * k, texts[k % len(texts)]) for k in range(600)]
+    write_text_files(spark.createDataFrame(rows, schemas.LINES).repartition(5), f"{scratch}/out", piece_bytes=7000)
+    want, ends = set(), {}
+    for path, _, line in sorted(rows):
+        want.add((path, ends.get(path, 0), line))
+        ends[path] = ends.get(path, 0) + len(line.encode()) + 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (before, "500"):  # the second one cuts every piece into splits
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert {tuple(r) for r in read_text_pieces(spark, f"{scratch}/out").collect()} == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_reading_without_offsets_shuffles_nothing(spark, scratch):
+    with open(f"{scratch}/a.txt", "w") as file:
+        file.write("CCAT\tone\nno tab\n")
+    lines = read_text_lines(spark, scratch, offsets=False)
+    assert {(r.byte_offset, r.line) for r in lines.collect()} == {(None, "CCAT\tone"), (None, "no tab")}
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()

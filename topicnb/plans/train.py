@@ -77,10 +77,13 @@ def load_model(spark: SparkSession, folder: str, rule: str = "substring") -> Mod
 
 
 def train_model(spark: SparkSession, lines: DataFrame, classes: Sequence[str], prefix: str,
-                partitions: int = 8, rule: str = "substring") -> StoredModel:
-    """Quarantine non-documents, count, and store the model under the prefix."""
+                partitions: int = 8, rule: str = "substring", counted: DataFrame | None = None) -> StoredModel:
+    """Quarantine non-documents, count, and store the model under the prefix.
+
+    ``counted`` may pass the same lines without their offsets, which counting doesn't need.
+    """
     write_quarantine(lines, f"{prefix}/quarantine/train", "train")
-    model = fit(with_tokens(documents(lines)), classes, rule)
+    model = fit(with_tokens(documents(lines if counted is None else counted)), classes, rule)
     folder = store_model(model, f"{prefix}/model", partitions)
     return StoredModel(folder, model)
 
@@ -158,7 +161,8 @@ def train_and_evaluate(spark: SparkSession, train_path: str | Sequence[str],
     model_folder = store.latest_stage(spark, f"{prefix}/model") if resume else None
     if model_folder is None:
         train = read_lines(spark, train_path, fmt)
-        trained = train_model(spark, train, classes, prefix, partitions, rule)
+        counted = read_text_lines(spark, train_path, offsets=False) if fmt == "text" else None
+        trained = train_model(spark, train, classes, prefix, partitions, rule, counted)
         model_folder, model = trained.folder, trained.model
     else:
         model = load_model(spark, model_folder, rule)

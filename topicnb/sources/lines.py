@@ -15,12 +15,17 @@ are numbered inside their segment.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicnb import schemas
+from topicnb.session import scratch_folder
+from topicnb.sources import store
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -84,22 +89,69 @@ def line_numbers(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return running_totals(lines, "file_path", block, ["byte_offset"], name="line_no")
 
 
-def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def _offsets_in_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each line's size by the bytes before it in its split; a split's lines come in order."""
+    split, end = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        file, block, size = batch.column(0), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        new = np.zeros(len(size), bool)
+        new[0] = split != (file[0].as_py(), block[0])
+        new[1:] = (block[1:] != block[:-1]) | pc.not_equal(file[1:], file[:-1]).to_numpy(zero_copy_only=False)
+        before = np.cumsum(size) - size
+        first = np.maximum.accumulate(np.where(new, np.arange(len(size)), 0))
+        offset = before - before[first] + np.where(np.cumsum(new) == 0, end, 0)
+        split, end = (file[-1].as_py(), block[-1]), int(offset[-1] + size[-1])
+        yield pa.RecordBatch.from_arrays([file, batch.column(1), pa.array(offset), batch.column(3)], ["file_path", "block", "inside", "line"])
+
+
+def _with_offsets(raw: DataFrame) -> DataFrame:
+    """A line table from ``(file_path, block, line)``; ``block`` orders the splits of a file.
+
+    The lines are not shuffled. One pass sums the bytes of each split, which gives each
+    split its start in the file; in a second one, each task counts on from there.
+    """
+    sized = raw.select("file_path", "block", (F.octet_length("line") + 1).cast("long").alias("size"), "line")
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sized.groupBy("file_path", "block").agg(F.sum("size").alias("size")).select(
+        "file_path", "block", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    # Stored, so that its size is known and a small one is broadcast.
+    folder = store.write_parquet(starts, scratch_folder(raw.sparkSession, "splits"))
+    starts = raw.sparkSession.read.schema(starts.schema).parquet(folder)
+    inside = sized.mapInArrow(_offsets_in_splits, "file_path string, block long, inside long, line string")
+    return inside.join(starts, ["file_path", "block"]).select("file_path", (F.col("start") + F.col("inside")).alias("byte_offset"), "line")
+
+
+def read_text_lines(spark: SparkSession, path: str | Sequence[str], offsets: bool = True) -> DataFrame:
     """Read raw text files into a line table.
 
-    ``byte_offset`` is the position of the line's first byte, assuming lines
-    end with a single line feed; a carriage return is part of its line. Lines of one file keep their order: a
-    file split is read in order and splits are ordered by their start.
+    ``byte_offset`` is the position of the line's first byte; only a line feed ends a
+    line, and a carriage return is part of it. Without ``offsets`` it is NULL, which saves
+    a pass over the files.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.text(paths, lineSep="\n")
-           .select(F.col("_metadata.file_path").alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos"),
-                   F.col("value").alias("line")))
-    size = F.octet_length("line") + F.lit(1)
-    numbered = running_totals(raw.withColumn("_size", size), "file_path", F.col("_block"),
-                              ["_pos"], weight=F.col("_size"), name="_end")
-    return numbered.select("file_path",
-                           (F.col("_end") - F.col("_size")).alias("byte_offset"),
-                           "line")
+    raw = spark.read.text([path] if isinstance(path, str) else list(path), lineSep="\n")
+    raw = raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    if not offsets:
+        return raw.select("file_path", F.lit(None).cast("long").alias("byte_offset"), "line")
+    return _with_offsets(raw)
+
+
+def write_text_files(lines: DataFrame, folder: str, piece_bytes: int = BLOCK_BYTES) -> None:
+    """Store a line table as UTF-8 text, each file's lines in the order of their offsets.
+
+    A file becomes one text file below ``folder``, or several consecutive pieces if its
+    offsets span more than ``piece_bytes``, so that no task writes a whole long file.
+    """
+    place = ["file", "piece"]
+    rows = lines.select(F.col("line").alias("value"), F.col("file_path").alias("file"),
+                        F.floor(F.col("byte_offset") / piece_bytes).alias("piece"), "byte_offset")
+    rows = rows.repartition(*place).sortWithinPartitions(*place, "byte_offset").select("value", *place)
+    rows.write.partitionBy(*place).text(folder, lineSep="\n")
+
+
+def read_text_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The line table of what :func:`write_text_files` stored, with the offsets in the stored files."""
+    raw = spark.read.schema("value string, file string, piece long").text(folder, lineSep="\n")
+    block = F.shiftleft("piece", 40) + F.col("_metadata.file_block_start")
+    return _with_offsets(raw.select(F.col("file").alias("file_path"), block.alias("block"), F.col("value").alias("line")))
