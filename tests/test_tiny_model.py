@@ -79,7 +79,7 @@ def test_sum_of_counts_is_class_tokens(model):
         assert sums.get(label, 0) == toks
 
 
-@pytest.mark.parametrize("broadcast_max_bytes", [sc.BROADCAST_MAX_BYTES, 0])
+@pytest.mark.parametrize("broadcast_max_bytes", [sc.BROADCAST_MAX_BYTES, 400, 0])
 def test_scores(test_docs, model, broadcast_max_bytes):
     wide = sc.score_documents(test_docs, model, broadcast_max_bytes=broadcast_max_bytes)
     rows = {r.byte_offset // 10: r for r in wide.collect()}
@@ -190,3 +190,10 @@ def test_a_subset_of_the_classes_keeps_the_totals(train, model):
         part = tr.model_from_tallies(tally, [label])
         assert part.class_stats.collect() == [every[label]]
         assert {r.label for r in part.term_counts.select("label").distinct().collect()} <= {label}
+
+
+def test_frequent_tokens_fit_the_budget(spark):
+    gains = spark.createDataFrame([(f"t{k}", k) for k in range(1, 200)], "token string, uses long")
+    for most in (0, 1, 71, 72, 500):
+        kept = {r.token for r in gains.where(sc.frequent_tokens(gains, most)).collect()}
+        assert kept == ({f"t{k}" for k in range(128, 200)} if most in (72,) else {f"t{k}" for k in range(1, 200)} if most == 500 else set())

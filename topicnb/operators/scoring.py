@@ -16,10 +16,10 @@ margins, posteriors and the long form are row-local.
 The token table grows with the vocabulary, so it is broadcast only when its
 size bound, ``V`` rows (the model's vocabulary size bounds the number of
 counted tokens) of K doubles and a token each, stays under
-``broadcast_max_bytes``. Otherwise the occurrences are shuffle-joined on
-``token`` as they are: folding them into term frequencies first would cost
-a shuffle of its own and move more rows in total. Adaptive execution splits a
-hot token's partition on the occurrence side (skew join).
+``broadcast_max_bytes``. Otherwise it is split by frequency. As many of the most
+frequent tokens as fit are broadcast; they make up most of any text, and each task sums
+their gains per document before anything moves. Only occurrences of the others are
+shuffle-joined on ``token``. Both parts meet in the one aggregation per document.
 
 The long-form operators (:func:`score_candidates`, :func:`count_lookup`,
 :func:`token_log_likelihoods`) spell out the first form for inspection.
@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 
 from topicnb.functions import formulas
 from topicnb.operators.training import Model, class_frame
+from topicnb.session import scratch_folder
+from topicnb.sources import store
 
 DEFAULT_KEYS = ("file_path", "byte_offset")
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
@@ -119,12 +121,28 @@ def model_token_weights(model: Model) -> DataFrame:
 
 
 def token_gains(model: Model) -> DataFrame:
-    """One row per counted token with ``g0..g{K-1}`` = ``ln(1 + n V)`` per class."""
+    """One row per counted token: ``g0..g{K-1}`` = ``ln(1 + n V)`` per class, and its training count ``uses``."""
     classes = model.classes
     gain = formulas.seen_gain(F.col("n"), model.vocab_size)
     return model.term_counts.groupBy("token").agg(*[
         F.coalesce(F.sum(F.when(F.col("label") == c, gain)), F.lit(0.0)).alias(f"g{i}")
-        for i, c in enumerate(classes)])
+        for i, c in enumerate(classes)], F.sum("n").alias("uses"))
+
+
+def frequent_tokens(gains: DataFrame, most: int) -> Column:
+    """Which rows of ``gains`` are the most frequent tokens, ``most`` of them or fewer.
+
+    They are those with at least a certain power of two of ``uses``.
+    """
+    power = F.floor(F.log2(F.greatest(F.col("uses"), F.lit(1)))).cast("int")
+    counts = dict(gains.groupBy(power.alias("power")).count().collect())
+    least, total = 63, 0
+    for p in sorted(counts, reverse=True):
+        total += counts[p]
+        if total > most:
+            break
+        least = p
+    return power >= least
 
 
 def score_documents(docs: DataFrame, model: Model, keys: Sequence[str] = DEFAULT_KEYS,
@@ -163,13 +181,15 @@ def score_with_gains(docs: DataFrame, gains: DataFrame, classes: Sequence[str],
     k = len(classes)
     occ = explode_tokens(docs, *keys, *carry, F.size("tokens").cast("long").alias("n_tokens"),
                          keep_empty=keep_empty)
-    g = [F.col(f"g{i}") for i in range(k)]
-    on = list(join_on)
-    side = F.broadcast(gains) if size_bound <= broadcast_max_bytes else gains
-    joined = occ.join(side, on, "left")
-    sums = [F.sum(x) for x in g]
-    per_doc = joined.groupBy(*keys, *carry, "n_tokens").agg(
-        *[s.alias(f"s{i}") for i, s in enumerate(sums)])
+    on, columns = list(join_on), [f"g{i}" for i in range(k)]
+    known = gains.select(*on, *columns)
+    if size_bound <= broadcast_max_bytes:
+        joined = occ.join(F.broadcast(known), on, "left")
+    elif "uses" not in gains.columns:
+        joined = occ.join(known, on, "left")
+    else:
+        joined = _join_by_frequency(occ, gains, columns, broadcast_max_bytes // (8 * k + _ROW_OVERHEAD_BYTES))
+    per_doc = joined.groupBy(*keys, *carry, "n_tokens").agg(*[F.sum(c).alias(f"s{i}") for i, c in enumerate(columns)])
     def const(v):
         return v if isinstance(v, Column) else F.lit(float(v))
 
@@ -184,6 +204,22 @@ def score_with_gains(docs: DataFrame, gains: DataFrame, classes: Sequence[str],
                                                   F.array_position("scores", best).cast("int"))))
 
 
+def _join_by_frequency(occ: DataFrame, gains: DataFrame, columns: Sequence[str], most: int) -> DataFrame:
+    """Occurrences with the gains of their tokens; ``most`` tokens at most are broadcast.
+
+    Frequent tokens come folded to one row per document and task. The others follow from
+    a second pass over the documents, which costs less than shuffling every occurrence.
+    """
+    spark = occ.sparkSession
+    stored = spark.read.schema(gains.schema).parquet(store.write_parquet(gains, scratch_folder(spark, "gains")))
+    often = frequent_tokens(stored, most)
+    frequent = F.broadcast(stored.where(often).select("token", *columns))
+    rest = [c for c in occ.columns if c != "token"]
+    folded = occ.join(frequent, "token", "left").select(*rest, *columns)
+    rare = occ.join(frequent.select("token"), "token", "left_anti").join(stored.where(~often).select("token", *columns), "token")
+    return folded.unionByName(rare.select(*rest, *columns))
+
+
 def score_with_exported_weights(docs: DataFrame, weights: DataFrame, constants: DataFrame,
                                 keys: Sequence[str] = DEFAULT_KEYS,
                                 carry: Sequence[str] = ("labels",)) -> DataFrame:
