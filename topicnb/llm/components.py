@@ -25,9 +25,9 @@ def components(links: DataFrame) -> DataFrame:
             return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         return joined.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least).where("a <> b")
 
-    state = None
+    links, state = saved(links.where("a <> b"), "components"), None
     while True:
-        links = saved(hang(hang(links.where("a <> b"), True), False).distinct(), "components")
+        links = saved(hang(hang(links, True), False).distinct(), "components")
         now = links.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
