@@ -13,6 +13,9 @@ A token never counted in ``c`` scores ``unseen(c) = -ln(V (W_c + 1))``, and
 ``log_lik(c, w) = unseen(c) + ln(1 + n(c, w) V)``. The second form lets a
 document be scored from its counted tokens only: the unseen part is the
 document length times a per-class constant.
+
+With smoothing weight ``m``, ``log_lik(c, w) = ln((n(c, w) + m/V) / (W_c + m))``; both parts
+of the second form take it as an argument.
 """
 
 from __future__ import annotations
@@ -31,14 +34,15 @@ def log_prior(class_docs: Column, total_docs: Column, n_classes: Column) -> Colu
     return F.ln((class_docs + F.lit(1.0) / n_classes) / (total_docs + F.lit(1.0)))
 
 
-def seen_gain(n: Column, vocab_size: float) -> Column:
-    """``ln(1 + n V)``: what a counted token adds on top of ``unseen``."""
-    return F.log1p(n.cast("double") * F.lit(float(vocab_size)))
+def seen_gain(n: Column, vocab_size: float | Column, weight: float = 1.0) -> Column:
+    """``ln(1 + n V / m)``: what a counted token adds on top of ``unseen``."""
+    vocab_size = vocab_size if isinstance(vocab_size, Column) else F.lit(float(vocab_size))
+    return F.log1p(n.cast("double") * vocab_size / F.lit(float(weight)))
 
 
 def log_prior_value(class_docs: int, total_docs: int, n_classes: int) -> float:
     return math.log((class_docs + 1.0 / n_classes) / (total_docs + 1.0))
 
 
-def unseen_value(class_tokens: int, vocab_size: int) -> float:
-    return -math.log(float(vocab_size) * (class_tokens + 1.0))
+def unseen_value(class_tokens: int, vocab_size: int, weight: float = 1.0) -> float:
+    return -math.log(float(vocab_size) * (class_tokens + weight) / weight)

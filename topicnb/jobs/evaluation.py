@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from topicnb import schemas
 from topicnb.jobs import tables
 from topicnb.jobs.sql import (ACCURACY_SELECT, BY_CODE_SCORING_CTES, CROSS_VALIDATION_SQL,
                               REPORT_SELECT, SCORING_CTES, SUBTOPIC_SCORING_CTES)
 from topicnb.operators import evaluation as ev
 from topicnb.operators import scoring as sc
+from topicnb.plans import crossval
 from topicnb.plans.crossval import cross_validate
 from topicnb.plans.train import train_and_evaluate as run_entry_point
+from topicnb.plans.untagged import train_with_untagged
 from topicnb.session import scratch_folder
+from topicnb.sources import store
+from topicnb.sources.corpus import with_tokens
+from topicnb.streaming.feed import with_body
 
 KEYS = ("file_path", "byte_offset")
 
@@ -162,6 +169,29 @@ def cross_validated_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 CROSS_VALIDATED_ACCURACY_SQL = CROSS_VALIDATION_SQL
 
 
+def tune_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of each smoothing weight over the training documents, and the weight to choose."""
+    return crossval.tune_smoothing(tables.lines(spark, data_dir, "train_lines"), tables.classes(spark, data_dir))
+
+
+TUNE_SMOOTHING_SQL = CROSS_VALIDATION_SQL.split("scores AS (")[0] + """
+weights AS (SELECT unnest([1, 10, 100, 1000, 10000])::BIGINT AS weight),
+scores AS (
+  SELECT m.weight, t.file_path, t.byte_offset, t.labels, s.label,
+         any_value(ln((s.class_docs + 1.0 / s.k) / (s.total_docs + 1.0)))
+         + sum(t.tf * ln((coalesce(tc.n, 0) + m.weight / s.vocab_size) / (s.class_tokens + m.weight))) AS score
+  FROM terms t JOIN stats s ON s.f = t.f
+  LEFT JOIN tc ON tc.f = t.f AND tc.label = s.label AND tc.token = t.token CROSS JOIN weights m
+  GROUP BY m.weight, t.file_path, t.byte_offset, t.labels, s.label),
+preds AS (SELECT weight, labels, arg_min(label, (-score, label)) AS predicted FROM scores GROUP BY weight, file_path, byte_offset, labels),
+counted AS (SELECT w.weight, count_if(contains(labels, predicted))::BIGINT AS correct, count(predicted)::BIGINT AS total
+            FROM weights w LEFT JOIN preds p USING (weight) GROUP BY w.weight)
+SELECT weight, correct, total, CASE WHEN total > 0 THEN correct / total END::DOUBLE AS accuracy,
+       weight = (SELECT arg_min(weight, (-correct, weight)) FROM counted) AS chosen
+FROM counted
+"""
+
+
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry point over the training and test line tables."""
     return run_entry_point(spark, tables.path(data_dir, "train_lines"),
@@ -192,3 +222,64 @@ def subtopic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUBTOPIC_ACCURACY_SQL = SUBTOPIC_SCORING_CTES + ACCURACY_SELECT
+
+
+def train_with_untagged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the test documents by a model that also learned from untagged feed articles.
+
+    Of each article, the first delivery with a token counts. The accuracy without and with
+    the articles is printed, and the predictions are stored.
+    """
+    feed = with_tokens(with_body(spark.read.schema(schemas.DOC_STREAM).parquet(tables.path(data_dir, "doc_stream"))))
+    first = feed.groupBy("doc_id").agg(F.min_by(F.struct("labels", "tokens"), "received_at").alias("x"))
+    articles = first.select("doc_id", "x.*").where("labels is null")
+    models = list(train_with_untagged(tables.train_docs(spark, data_dir), articles, tables.classes(spark, data_dir)))
+    test, folder = tables.test_docs(spark, data_dir), scratch_folder(spark, "untagged_articles")
+    for name, model in (("without", models[0]), ("with", models[-1])):
+        stored = store.write_parquet(sc.predictions(model.score(test, KEYS, ["labels"])), f"{folder}/{name}")
+        found = spark.read.schema(schemas.PREDICTIONS).parquet(stored)
+        print(f"{name} untagged articles:", ev.with_report(ev.accuracy(ev.mark_hits(found))).first()["report"])
+    return found
+
+
+def _untagged_model(k: int) -> str:
+    """Guesses of the model before, and the counts and statistics of model ``k``."""
+    return f""",
+guesses{k} AS MATERIALIZED (
+  SELECT doc_id, label, exp(score - max(score) OVER d) / sum(exp(score - top)) OVER d AS share
+  FROM (SELECT *, max(score) OVER (PARTITION BY doc_id) AS top FROM (
+    SELECT t.doc_id, s.label, any_value(s.log_prior) + sum(t.tf * ln((coalesce(c.n, 0) + 1.0 / s.v) / (s.class_tokens + 1.0))) AS score
+    FROM terms t CROSS JOIN stats{k - 1} s LEFT JOIN counts{k - 1} c ON c.label = s.label AND c.token = t.token GROUP BY t.doc_id, s.label))
+  WINDOW d AS (PARTITION BY doc_id)),
+counts{k} AS MATERIALIZED (
+  SELECT label, token, sum(n) AS n FROM (
+    SELECT * FROM counts0 UNION ALL SELECT g.label, t.token, t.tf * g.share FROM terms t JOIN guesses{k} g USING (doc_id)) GROUP BY ALL),
+stats{k} AS MATERIALIZED (
+  SELECT s.label, s.v, (SELECT sum(n) FROM counts{k} c WHERE c.label = s.label) AS class_tokens,
+         ln((s.class_docs + (SELECT sum(share) FROM guesses{k} g WHERE g.label = s.label) + 0.25)
+            / (s.total_docs + (SELECT count(DISTINCT doc_id) FROM guesses{k}) + 1.0)) AS log_prior, s.class_docs, s.total_docs
+  FROM stats0 s)"""
+
+
+TRAIN_WITH_UNTAGGED_ARTICLES_SQL = SCORING_CTES + r""",
+feed AS (
+  SELECT doc_id, arg_min(coalesce(labels, chr(0)), received_at) AS labels, arg_min(text, received_at) AS text
+  FROM doc_stream WHERE regexp_matches(coalesce(text, ''), '[A-Za-z0-9_]') GROUP BY doc_id),
+terms AS MATERIALIZED (
+  SELECT doc_id, token, count(*) AS tf FROM (
+    SELECT doc_id, unnest(list_filter(string_split_regex(regexp_replace(text, '[^A-Za-z0-9_ \t\n\r\x0B\f]+', '', 'g'),
+      '[ \t\n\r\x0B\f]+'), lambda x: x <> '')) AS token
+    FROM feed WHERE labels = chr(0)) GROUP BY ALL),
+counts0 AS MATERIALIZED (SELECT label, token, n::DOUBLE AS n FROM term_counts),
+stats0 AS MATERIALIZED (
+  SELECT label, (SELECT count(*) FROM (SELECT token FROM vocab UNION SELECT token FROM terms)) AS v, class_tokens,
+         ln((class_docs + 0.25) / (total_docs + 1.0)) AS log_prior, class_docs, total_docs
+  FROM stats)""" + "".join(map(_untagged_model, range(1, 6))) + """,
+final AS (
+  SELECT t.file_path, t.byte_offset, t.labels, s.label,
+         any_value(s.log_prior) + sum(t.tf * ln((coalesce(c.n, 0) + 1.0 / s.v) / (s.class_tokens + 1.0))) AS score
+  FROM test_terms t CROSS JOIN stats5 s LEFT JOIN counts5 c ON c.label = s.label AND c.token = t.token
+  GROUP BY t.file_path, t.byte_offset, t.labels, s.label)
+SELECT file_path, byte_offset, labels, arg_min(label, (-score, label)) AS predicted, max(score) AS score
+FROM final GROUP BY file_path, byte_offset, labels
+"""

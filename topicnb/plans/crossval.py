@@ -23,10 +23,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicnb.functions import formulas
 from topicnb.functions import text as T
 from topicnb.operators import evaluation as ev
 from topicnb.operators.scoring import predictions, score_with_gains
-from topicnb.operators.training import (check_classes, constants_from_rows, stats_rows,
+from topicnb.operators.training import (ClassConstant, check_classes, constants_from_rows, stats_rows,
                                          tallies, tally_summary)
 from topicnb.session import scratch_folder
 from topicnb.sources.corpus import with_tokens
@@ -53,15 +54,16 @@ def fold_count_table(docs: DataFrame, classes: Sequence[str], folds: int,
           for f in range(folds)])
 
 
-def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
-                   rule: str = "substring") -> DataFrame:
-    """One row per fold: ``(fold, train_docs, correct, total, accuracy)``.
+def fold_scores(lines: DataFrame, classes: Sequence[str], folds: int = 5, rule: str = "substring",
+                weights: Sequence[float] = (1.0,)) -> tuple[DataFrame, list[list[ClassConstant]]]:
+    """Every document scored by the model that was not trained on its fold.
 
-    All folds are scored in one pass: the gains are keyed by (fold, token)
-    and the per-class constants are picked by the document's fold.
+    Returns the wide scores, with ``fold``, and the constants of each fold's model. All
+    folds and smoothing weights are scored in one pass: the gains are keyed by (fold,
+    token), the per-class constants are picked by the document's fold, and ``scores`` holds
+    the classes' scores for the first weight, then for the next. ``classes`` is sorted.
     """
     spark = lines.sparkSession
-    classes = check_classes(classes)
     base = scratch_folder(spark, "crossval")
     (fold_documents(lines, folds)
      .select("file_path", "byte_offset", "labels", "tokens", "n_tokens", "fold")
@@ -85,18 +87,26 @@ def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
                             (F.col("fold") + 1).cast("int"))
 
     vocab = by_fold([c[0].vocab_size for c in consts])
+    columns = [(m, i, c) for m in weights for i, c in enumerate(classes)]
     gains = (rest.filter(F.col("label").isNotNull() & F.col("token").isNotNull())
              .groupBy("fold", "token").agg(*[
-                 F.coalesce(F.sum(F.when(F.col("label") == c,
-                                         F.log1p(F.col("n").cast("double") * vocab))),
-                            F.lit(0.0)).alias(f"g{i}")
-                 for i, c in enumerate(classes)]))
-    bound = sum(c[0].vocab_size for c in consts) * (8 * len(classes) + 64)
+                 F.coalesce(F.sum(F.when(F.col("label") == c, formulas.seen_gain(F.col("n"), vocab, m))),
+                            F.lit(0.0)).alias(f"g{k}")
+                 for k, (m, _, c) in enumerate(columns)]))
+    bound = sum(c[0].vocab_size for c in consts) * (8 * len(columns) + 64)
     wide = score_with_gains(
-        docs, gains, classes,
-        [by_fold([c[i].log_prior for c in consts]) for i in range(len(classes))],
-        [by_fold([c[i].unseen_log_lik for c in consts]) for i in range(len(classes))],
+        docs, gains, [c for _, _, c in columns],
+        [by_fold([c[i].log_prior for c in consts]) for _, i, _ in columns],
+        [by_fold([formulas.unseen_value(c[i].class_tokens, c[i].vocab_size, m) for c in consts]) for m, i, _ in columns],
         bound, carry=("labels", "fold"), join_on=("fold", "token"))
+    return wide, consts
+
+
+def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
+                   rule: str = "substring") -> DataFrame:
+    """One row per fold: ``(fold, train_docs, correct, total, accuracy)``."""
+    spark, classes = lines.sparkSession, check_classes(classes)
+    wide, consts = fold_scores(lines, classes, folds, rule)
     hits = ev.mark_hits(predictions(wide, carry=("labels", "fold")), rule)
     per_fold = {r.fold: r for r in hits.groupBy("fold").agg(
         F.count_if("hit").alias("correct"), F.count(F.lit(1)).alias("total")).collect()}
@@ -108,3 +118,25 @@ def cross_validate(lines: DataFrame, classes: Sequence[str], folds: int = 5,
                      correct / total if total else None))
     return spark.createDataFrame(
         rows, "fold long, train_docs long, correct long, total long, accuracy double")
+
+
+def tune_smoothing(lines: DataFrame, classes: Sequence[str], weights: Sequence[int] = (1, 10, 100, 1000, 10000),
+                   folds: int = 5, rule: str = "substring") -> DataFrame:
+    """Cross-validated accuracy of each smoothing weight; the best one is ``chosen``, of equal ones the smallest."""
+    spark, classes = lines.sparkSession, check_classes(classes)
+    wide, _ = fold_scores(lines, classes, folds, rule, [float(m) for m in weights])
+    k = len(classes)
+    names = F.array(*map(F.lit, classes))
+
+    def predicted(j: int):
+        own = F.slice("scores", j * k + 1, k)
+        return F.get(names, F.array_position(own, F.array_max(own)).cast("int") - 1)
+
+    each = F.explode(F.array(*[F.struct(F.lit(m).cast("long").alias("weight"), predicted(j).alias("predicted")) for j, m in enumerate(weights)]))
+    counted = (ev.mark_hits(wide.select("labels", each.alias("x")).select("labels", "x.*"), rule)
+               .groupBy("weight").agg(F.count_if("hit").alias("correct"), F.count("*").alias("total")).collect())
+    found = {r.weight: (r.correct, r.total) for r in counted}
+    found = {int(m): found.get(m, (0, 0)) for m in weights}
+    best = min(found, key=lambda m: (-found[m][0], m))
+    rows = [(m, c, t, c / t if t else None, m == best) for m, (c, t) in found.items()]
+    return spark.createDataFrame(rows, "weight long, correct long, total long, accuracy double, chosen boolean")
