@@ -1,6 +1,9 @@
 """Stored outputs: count lines, versioned attempts, validation, merges, restarts."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixtures as fx
 from topicnb import schemas
@@ -111,3 +114,17 @@ def test_failure_stops_later_stages(spark, scratch):
         plans.train_and_evaluate(spark, f"{scratch}/missing", f"{scratch}/missing2",
                                  f"{scratch}/run", 2, fx.CLASSES)
     assert not store.exists(spark, f"{scratch}/run/scores")
+
+
+def test_a_failed_merge_leaves_the_version_before(spark, scratch):
+    base = f"{scratch}/model"
+    old = tr.fit(with_tokens(documents(fx.lines(spark, fx.TRAIN))), fx.CLASSES)
+    first = plans.store_model(old, base, 2)
+    broken = old.term_counts.withColumn("n", F.when(F.col("token") == "fell", F.raise_error("broken").cast("long")).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="broken"):
+        plans.merge_into_stored(spark, base, replace(old, term_counts=broken))
+    assert plans.current_version(spark, base) == first
+    merged = plans.merge_into_stored(spark, base, old)
+    assert plans.current_version(spark, base) == merged
+    counts = {(r.label, r.token): r.n for r in plans.load_model(spark, merged).term_counts.collect()}
+    assert counts == {k: 2 * n for k, n in fx.COUNTS.items()}

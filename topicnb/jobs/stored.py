@@ -10,7 +10,8 @@ from topicnb.jobs.sql import CORPUS_CTES, SCORING_CTES
 from topicnb.operators import evaluation as ev
 from topicnb.operators import model_ops
 from topicnb.operators import scoring as sc
-from topicnb.plans.train import store_model
+from topicnb.operators.training import Model
+from topicnb.plans.train import current_version, load_model, merge_into_stored, store_model
 from topicnb.session import scratch_folder
 from topicnb.sources import store
 
@@ -112,17 +113,17 @@ FROM spreds
 """
 
 
+def _merged(spark: SparkSession, data_dir: str) -> Model:
+    """The current version of a model folder after the training lines were merged into the stored model."""
+    base = f"{scratch_folder(spark, 'merged_model')}/model"
+    store_model(tables.stored(spark, data_dir), base, 8)
+    merge_into_stored(spark, base, tables.trained(spark, data_dir))
+    return load_model(spark, current_version(spark, base))
+
+
 def merge_training_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the training lines' counts to the stored count table."""
-    stored = tables.stored(spark, data_dir)
-    new = tables.trained(spark, data_dir)
-    merged = model_ops.merge_counts(stored.term_counts, new.term_counts)
-    stats = model_ops.merge_stats(stored.class_stats, stored.term_counts, new.class_stats,
-                                  new.vocabulary)
-    from topicnb.operators.training import Model
-    from topicnb.plans.train import load_model
-    folder = store_model(Model(merged, stats), f"{scratch_folder(spark, 'merged_model')}/model", 8)
-    return load_model(spark, folder).term_counts
+    return _merged(spark, data_dir).term_counts
 
 
 MERGE_TRAINING_BATCH_SQL = CORPUS_CTES + r""",
@@ -139,15 +140,7 @@ GROUP BY label, token
 
 def merge_model_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the training lines' statistics to the stored statistics."""
-    stored = tables.stored(spark, data_dir)
-    new = tables.trained(spark, data_dir)
-    merged = model_ops.merge_stats(stored.class_stats, stored.term_counts, new.class_stats,
-                                   new.vocabulary)
-    from topicnb.operators.training import Model
-    from topicnb.plans.train import load_model
-    counts = model_ops.merge_counts(stored.term_counts, new.term_counts)
-    folder = store_model(Model(counts, merged), f"{scratch_folder(spark, 'merged_model')}/model", 8)
-    return load_model(spark, folder).class_stats
+    return _merged(spark, data_dir).class_stats
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from topicnb import schemas
 from topicnb.operators import evaluation as ev
-from topicnb.operators.model_ops import require_valid, validate
+from topicnb.operators.model_ops import merge_counts, merge_stats, require_valid, validate
 from topicnb.operators.scoring import predict_from_long, score_documents, scores_long
 from topicnb.operators.training import Model, fit, model_from_tables
 from topicnb.sources import store
@@ -76,6 +76,26 @@ def load_model(spark: SparkSession, folder: str, rule: str = "substring") -> Mod
     return Model(counts, stats, rule)
 
 
+def merge_into_stored(spark: SparkSession, base: str, new: Model, partitions: int = 8) -> str:
+    """Add a training run to the model stored under ``base``; returns the merged version's folder.
+
+    The merged model becomes the current version once all its tables are written. Until
+    then, and if the merge fails, :func:`current_version` stays the one before.
+    """
+    stored = load_model(spark, current_version(spark, base), new.rule)
+    counts = merge_counts(stored.term_counts, new.term_counts)
+    stats = merge_stats(stored.class_stats, stored.term_counts, new.class_stats, new.vocabulary)
+    return store_model(Model(counts, stats, new.rule), base, partitions)
+
+
+def current_version(spark: SparkSession, base: str) -> str:
+    """The folder of the newest complete model under ``base``."""
+    folder = store.latest_stage(spark, base)
+    if folder is None:
+        raise FileNotFoundError(f"no complete model under {base}")
+    return folder
+
+
 def train_model(spark: SparkSession, lines: DataFrame, classes: Sequence[str], prefix: str,
                 partitions: int = 8, rule: str = "substring", counted: DataFrame | None = None) -> StoredModel:
     """Quarantine non-documents, count, and store the model under the prefix.
