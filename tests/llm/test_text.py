@@ -161,6 +161,25 @@ def test_page_text():
     assert html.page_text("<div>" * 3000 + "deep") == "deep" and html.page_text(None) is None
 
 
+def test_malformed_sections_are_comments():
+    assert html.page_text("a<![x[ b>c<![ d> e<![endif]-->f") == "ac ef"
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    page = "<div>" * 300 + "deep<script>code()</script><p hidden>no <b>never</b> no</p><p>yes</p>" + "</div>" * 300 + "end"
+    assert html.page_text(page) == "deep\nyes\nend"
+
+
+def test_tables_keep_all_text_and_their_columns():
+    assert html.page_text("<table><tr>loose<td>a<td>bb<td>c<tr><td colspan=2>wide cell<td>z</table>") == "loose\na  bb         c\nwide cell  z"
+    assert html.page_text("<table><tr><td rowspan=2>r<td>1<tr><td>2<tr><td>s<td>3</table>") == "r  1\n   2\ns  3"
+
+
+def test_text_of_drawings_formulas_and_choices():
+    page = "<svg><title>no</title><path d='M0'/><text>label</text></svg> <math><mi>x</mi>=1</math><select><option>one<option>two</select>after"
+    assert html.page_text(page) == "label x=1\none\ntwo\nafter"
+
+
 def test_head_without_an_end_tag_ends_at_the_first_content():
     assert html.page_text("<html><head>\n<meta charset=utf-8><title>t</title><style>p {}</style>\n<h1>One</h1><p>two") == "One\n\ntwo"
     assert html.page_text("<head><title>t</title> plain <b>text</b>") == "plain text"

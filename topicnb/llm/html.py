@@ -7,6 +7,7 @@ leave out. Elements that are not displayed are skipped, and the rest is laid out
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -16,39 +17,55 @@ from pyspark.sql import functions as F
 from topicnb.llm.columns import table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head title script style template noscript iframe object svg math datalist audio video canvas select".split())
+HIDDEN = set("head title script style template noscript iframe object datalist audio video canvas desc defs metadata annotation annotation-xml".split())
 #: Blocks with a blank line around them, and those that only start on a new line.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
-BLOCKS = APART | set("html body div section article aside nav header footer main address form fieldset li dt dd tr td th caption thead tbody tfoot figcaption details summary center".split())
+BLOCKS = APART | set("html body div section article aside nav header footer main address form fieldset li dt dd tr td th caption thead tbody tfoot figcaption details summary center option".split())
 #: For a start tag: the open elements that it ends, and those beyond which it ends none.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
-    "body": ({"head"}, set()),
+    "body": ({"head"}, set()), "option": ({"option"}, {"select"}),
 }
 #: Elements that may stand in a head; any other one, and text, ends a head left open.
 IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
 PARAGRAPH_SCOPE = {"td", "th", "table", "button", "li", "body"}
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-#: Elements nested deeper are taken as part of the one at this depth.
+#: What is nested deeper is laid out as part of the element at this depth, blocks on lines of their own.
 MAX_DEPTH = 200
+#: Most columns and rows that a cell may span, as in HTML.
+MAX_SPAN = {"colspan": 1_000, "rowspan": 65_534}
 
 
 class Element:
-    def __init__(self, tag: str, hidden: bool = False) -> None:
-        self.tag, self.hidden, self.children = tag, hidden, []
+    def __init__(self, tag: str, given: dict[str, str | None] = {}) -> None:
+        self.tag, self.children = tag, []
+        self.hidden = tag in HIDDEN or "hidden" in given or bool(given.get("style") and NOT_DISPLAYED.search(given["style"]))
+        self.given = given
+
+    def span(self, name: str) -> int:
+        """The number of columns (``colspan``) or rows (``rowspan``) of a table cell."""
+        number = re.match(r"\s*0*(\d{1,6})", self.given.get(name) or "", re.A)
+        return min(max(int(number[1]), 1), MAX_SPAN[name]) if number else 1
 
 
 class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
-        self.open = [self.root]
+        self.open, self.tags = [self.root], Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """A section such as ``<![if IE]>`` is a comment in HTML, whatever stands in it."""
+        return self.parse_bogus_comment(i)
 
     def close_open(self, tags: set[str], scope: set[str]) -> None:
+        if not any(self.tags[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in tags:
+                self.tags.subtract(element.tag for element in self.open[k:])
                 del self.open[k:]
                 return
             if self.open[k].tag in scope:
@@ -56,7 +73,7 @@ class TreeBuilder(HTMLParser):
 
     def end_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.close_open({"head"}, set())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -65,14 +82,22 @@ class TreeBuilder(HTMLParser):
             self.close_open(*ENDS[tag])
         elif tag in BLOCKS:
             self.close_open({"p"}, PARAGRAPH_SCOPE)
-        given = dict(attrs)
-        element = Element(tag, tag in HIDDEN or "hidden" in given or bool(NOT_DISPLAYED.search(given.get("style") or "")))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        element, inside = Element(tag, dict(attrs)), self.open[-1].children
+        if len(self.open) < MAX_DEPTH or element.hidden or tag in VOID:
+            inside.append(element)
+        else:
+            if tag in BLOCKS:
+                inside.append(Element("br"))
+            element.children = inside
+        if tag not in VOID:
             self.open.append(element)
+            self.tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """The slash counts in drawings and formulas only; elsewhere the element stays open."""
         self.handle_starttag(tag, attrs)
+        if self.tags["svg"] or self.tags["math"]:
+            self.close_open({tag}, set())
 
     def handle_endtag(self, tag: str) -> None:
         self.close_open({tag}, {"table"} if tag not in ("table", "body", "html") else set())
@@ -118,22 +143,55 @@ def inner(element: Element) -> str:
 
 
 def aligned(element: Element) -> str:
-    """The rows of a table, cells as wide as the widest of their column, with captions above."""
-    captions, rows, todo = [], [], list(reversed(element.children))
+    """The rows of a table, columns as wide as their widest cell; captions and what stands outside cells above."""
+    above, rows, todo = [], [], list(reversed(element.children))
+    taken: dict[int, int] = {}
     while todo:
         child = todo.pop()
-        if isinstance(child, str) or child.hidden:
-            if isinstance(child, str) and child.strip():
-                captions.append(" ".join(child.split()))
+        if isinstance(child, str):
+            above.append(" ".join(child.split()))
+        elif child.hidden:
+            continue
         elif child.tag == "tr":
-            rows.append([" ".join(inner(c).split()) for c in child.children if isinstance(c, Element) and not c.hidden])
+            above += [" ".join(c.split()) if isinstance(c, str) else inner(c) for c in child.children if isinstance(c, str) or c.tag not in ("td", "th") and not c.hidden]
+            rows.append(placed([c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden], taken))
         elif child.tag in ("thead", "tbody", "tfoot"):
             todo.extend(reversed(child.children))
         else:
-            captions.append(inner(child))
-    widths = [max(len(row[k]) for row in rows if k < len(row)) for k in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join(line for line in captions + lines if line)
+            above.append(inner(child))
+    widths: dict[int, int] = {}
+    for at, span, text in sorted((cell for row in rows for cell in row), key=lambda cell: cell[1]):
+        free = len(text) - sum(widths.get(k, 0) + 2 for k in range(at, at + span - 1))
+        widths[at + span - 1] = max(widths.get(at + span - 1, 0), free)
+    begin = [0]
+    for k in range(max(widths, default=-1) + 1):
+        begin.append(begin[-1] + widths.get(k, 0) + 2)
+    lines = []
+    for row in rows:
+        line = ""
+        for at, _, text in row:
+            line = line.ljust(begin[at]) + text
+        lines.append(line.rstrip())
+    return "\n".join(line for line in above + lines if line)
+
+
+def placed(cells: list[Element], taken: dict[int, int]) -> list[tuple[int, int, str]]:
+    """First column, number of columns and text of each cell of a row.
+
+    ``taken`` has the rows for which cells from above still hold a column; it is brought up to the next row.
+    """
+    out, at, held = [], 0, {k: n - 1 for k, n in taken.items() if n > 1}
+    for cell in cells:
+        while at in taken:
+            at += 1
+        columns, rows = cell.span("colspan"), cell.span("rowspan")
+        out.append((at, columns, " ".join(inner(cell).split())))
+        if rows > 1:
+            held |= dict.fromkeys(range(at, at + columns), rows - 1)
+        at += columns
+    taken.clear()
+    taken.update(held)
+    return out
 
 
 def fill(out: Layout, element: Element) -> None:
