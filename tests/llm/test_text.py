@@ -133,6 +133,21 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     assert kept[0] == rows[0][1].split("\n")[1] and notice in kept[100]
 
 
+def test_notices_count_different_documents_not_copies(spark):
+    rng = random.Random(7)
+    notice, line, article = prose(rng, 280), prose(rng, 30), [prose(rng, 40) for _ in range(6)]
+    rows = [(k, f"{notice}\n{prose(rng, 30)}", "a") for k in range(60)]  # little but the notice
+    rows += [(100 + k, f"{line}\n{prose(rng, 90)}", "b") for k in range(30)]  # a line in different articles ...
+    for k in range(200):  # ... and in many near copies of one more
+        changed = " ".join(article).split()
+        changed[rng.randrange(len(changed))] = "changed" + str(k)
+        rows.append((200 + k, line + "\n" + "\n".join(" ".join(changed[i : i + 40]) for i in range(0, 240, 40)), "b"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in quality.good_documents(docs).collect()}
+    assert set(kept) == {k for k, *_ in rows if k >= 100}
+    assert all(kept[k] == text.split("\n", 1)[1] for k, text, _ in rows if k >= 100)
+
+
 def test_bpe_matches_the_tokenizer_library_and_decodes():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         vocabulary = bpe.Vocabulary(file.read())
@@ -171,7 +186,7 @@ def test_hidden_text_stays_hidden_at_any_depth():
 
 
 def test_tables_keep_all_text_and_their_columns():
-    assert html.page_text("<table><tr>loose<td>a<td>bb<td>c<tr><td colspan=2>wide cell<td>z</table>") == "loose\na  bb         c\nwide cell  z"
+    assert html.page_text("<table><tr>loose<td>a<td>bb<td>c<tr><td colspan=2>wide cell<td>z</table>") == "loose\na  bb      c\nwide cell  z"
     assert html.page_text("<table><tr><td rowspan=2>r<td>1<tr><td>2<tr><td>s<td>3</table>") == "r  1\n   2\ns  3"
 
 

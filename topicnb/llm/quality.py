@@ -1,10 +1,10 @@
 """Quality rules: measures of single texts, and lines that a host repeats across documents.
 
-Boilerplate shows as a line that many different documents of one host share. Such
-lines are removed, and a document is rejected if little else is left of it. Copies of
-a document share all their lines without being boilerplate, so documents are told
-apart by a fingerprint that copies and near copies have in common; so do documents of
-which boilerplate is the greater part, which therefore count as few.
+Boilerplate shows as a line that many different documents of one host hold. Such lines
+are removed, and a document is rejected if little else is left of it. Equal texts count
+as one document. Near copies of a document share most lines without being boilerplate,
+so a document counts only if enough of it is neither shared nor a variant of a shared
+line, and documents that agree in that part count once.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from topicnb.llm.columns import fresh_name, let, saved, table, words
 
-#: A line is boilerplate if more than this many different documents of its host hold it ...
+#: A line is boilerplate if more than this many different documents of its host hold it.
 MAX_DOCUMENTS = 20
-#: ... and they are at least this share of all documents there that hold it, copies included.
-LEAST_DIFFERENT = 0.3
+#: A document counts if at least this share of its characters is in lines of its own.
+LEAST_OWN = 0.05
+#: A line is compared with others by so many of its runs of three words, those with the smallest hashes.
+SKETCH = 4
 #: A document is depleted if its other lines hold less than this share of its characters.
 LEAST_LEFT = 0.2
 MIN_WORDS = 50
@@ -53,10 +55,9 @@ def repeated_words(windows: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """One struct with the measures of a text, and what its lines are told apart by; null counts as empty.
+    """One struct with the measures of a text; null counts as empty.
 
-    ``print`` is the smallest hash of three words, which copies with a few changed words mostly
-    share. ``lines`` has hash and length of each line with a word.
+    ``lines`` has hash, length and sketch (see ``SKETCH``) of each line with a word.
     """
     value = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
@@ -66,9 +67,8 @@ def measures(text: Column) -> Column:
         (F.char_length(value) - F.char_length(F.regexp_replace(value, "[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(runs).cast("long").alias("n_repeat_words"),
-        F.array_min(runs).alias("print"),
         F.char_length(value).alias("chars"),
-        F.transform(x, lambda v: F.struct(line_hash(v).alias("line"), F.char_length(v).alias("chars"))).alias("lines"),
+        F.transform(x, lambda v: F.struct(line_hash(v).alias("line"), F.char_length(v).alias("chars"), sketch(v).alias("runs"))).alias("lines"),
     ))))
 
 
@@ -77,36 +77,57 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(line)))
 
 
+def sketch(line: Column) -> Column:
+    """The smallest hashes of the line's runs of three words; of a shorter line, its own hash."""
+    runs = F.slice(F.sort_array(word_windows(words(F.lower(line)))), 1, SKETCH)
+    return let(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(F.array(line_hash(line))))
+
+
 def boilerplate(lines: DataFrame) -> DataFrame:
-    """The lines (by host and hash) that many different documents of the host share."""
-    by_print = lines.groupBy("host", "line", "print").agg(F.count("*").alias("n"))
-    counted = by_print.groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("documents"))
-    return counted.where((F.col("different") > MAX_DOCUMENTS) & (F.col("different") >= LEAST_DIFFERENT * F.col("documents"))).select("host", "line")
+    """The lines that many different documents of a host hold, from ``host``, ``key``, ``line``, ``chars``, ``runs`` and the document's ``total``.
+
+    Returns ``host`` and ``line``.
+    """
+    shared = lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("runs").alias("runs")).where(F.col("n") > MAX_DOCUMENTS)
+    shared = saved(shared, "shared-lines")
+    held = saved(lines.join(shared.select("host", "line"), ["host", "line"]).select("host", "line", "key"), "shared-lines")
+    others = lines.join(held.select("key").distinct(), "key").join(shared, ["host", "line"], "left_anti")
+    known = shared.select("host", F.explode("runs").alias("run")).distinct().withColumn("known", F.lit(1))
+    runs = others.select("host", "key", "line", "chars", "total", F.explode("runs").alias("run")).join(known, ["host", "run"], "left")
+    own = runs.groupBy("key", "line").agg(F.count("known").alias("known"), F.count("*").alias("n"), F.min("run").alias("run"), F.first("chars").alias("chars"), F.first("total").alias("total"))
+    own = own.where("2 * known < n").groupBy("key").agg(F.min("run").alias("print"), F.sum("chars").alias("own"), F.first("total").alias("total"))
+    different = held.join(own.where(F.col("own") >= LEAST_OWN * F.col("total")).select("key", "print"), "key")
+    return different.groupBy("host", "line").agg(F.countDistinct("print").alias("n")).where(F.col("n") > MAX_DOCUMENTS).select("host", "line")
+
+
+def host_and_text(host: str, text: str) -> Column:
+    """What is judged once: a text on a host; a null host counts as one host."""
+    return F.xxhash64(F.coalesce(F.col(host).cast("string"), F.lit("")), F.col(text))
 
 
 def judged(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """One row for each document, with its measures and the verdict.
 
-    Columns: ``key`` (hash of id and text), ``doc_id``, ``n_words``, ``word_chars``,
+    Columns: ``doc_id``, ``key`` (hash of host and text), ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept`` (false
     if ``base_failed`` or if the document is depleted) and ``boilerplate`` (hashes of
     the lines to remove). A null text is empty and fails; a null host counts as one
-    host; repeated rows get the same verdict, each of them.
+    host; equal texts of a host get the same verdict.
     """
-    key = F.xxhash64(doc_id, text).alias("key")
     source = F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
-    found = saved(docs.select(F.col(doc_id).alias("doc_id"), key, source, measures(F.col(text)).alias("m")).select("doc_id", "key", "host", "m.*"), "quality")
-    rows = found.select("key", "host", "print", F.explode("lines").alias("x"))
-    lines = rows.groupBy("key", "host", "print", "x.line").agg(F.sum("x.chars").alias("chars"))
+    found = saved(docs.select(F.col(doc_id).alias("doc_id"), host_and_text(host, text).alias("key"), source, measures(F.col(text)).alias("m")).select("doc_id", "key", "host", "m.*"), "quality")
+    once = found.groupBy("key").agg(F.first(F.struct("host", F.col("chars").alias("total"), "lines")).alias("d"))
+    lines = once.select("key", "d.host", "d.total", F.explode("d.lines").alias("x")).groupBy("key", "x.line").agg(
+        F.first("host").alias("host"), F.first("total").alias("total"), F.sum("x.chars").alias("chars"), F.min("x.runs").alias("runs"))
+    lines = saved(lines, "quality-lines")
     held = lines.join(boilerplate(lines), ["host", "line"]).groupBy("key").agg(F.sum("chars").alias("gone"), F.collect_set("line").alias("boilerplate"))
-    copies = found.groupBy("key").agg(F.count("*").alias("copies"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    left = 1 - F.col("gone") / F.col("copies") / F.greatest("chars", F.lit(1))
-    out = found.drop("lines", "print", "host").join(held.join(copies, "key"), "key", "left").withColumn("base_failed", failed)
+    left = 1 - F.col("gone") / F.greatest("chars", F.lit(1))
+    out = found.drop("lines", "host").join(held, "key", "left").withColumn("base_failed", failed)
     return out.withColumns({
         "kept": ~failed & (F.coalesce(left, F.lit(1)) >= LEAST_LEFT),
         "boilerplate": F.coalesce("boilerplate", F.array().cast("array<bigint>")),
-    }).drop("gone", "copies", "chars")
+    }).drop("gone", "chars")
 
 
 def without_lines(text: Column, hashes: Column) -> Column:
@@ -119,7 +140,7 @@ def good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """The documents that are kept, without their boilerplate lines; columns as in ``docs``."""
     own = fresh_name(docs)
     kept = judged(docs, doc_id, text, host).where("kept").select(F.col("key").alias(own), F.col("boilerplate").alias(own + "_")).dropDuplicates([own])
-    out = docs.withColumn(own, F.xxhash64(doc_id, text)).join(kept, own)
+    out = docs.withColumn(own, host_and_text(host, text)).join(kept, own)
     return out.withColumn(text, without_lines(F.col(text), F.col(own + "_"))).select(docs.columns)
 
 
