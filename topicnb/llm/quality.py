@@ -79,7 +79,7 @@ def line_hash(line: Column) -> Column:
 
 def sketch(line: Column) -> Column:
     """The smallest hashes of the line's runs of three words; of a shorter line, its own hash."""
-    runs = F.slice(F.sort_array(word_windows(words(F.lower(line)))), 1, SKETCH)
+    runs = F.slice(F.sort_array(let(words(F.lower(line)), word_windows)), 1, SKETCH)
     return let(runs, lambda r: F.when(F.size(r) > 0, r).otherwise(F.array(line_hash(line))))
 
 
