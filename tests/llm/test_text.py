@@ -159,6 +159,16 @@ def test_bpe_matches_the_tokenizer_library_and_decodes():
     assert vocabulary.decode(ids).to_pylist() == [(t or "").encode() for t in texts]
 
 
+def test_long_unbroken_pieces():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    expected = tiktoken.Encoding("test", pat_str=lm.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    texts = ["".join(random.Random(5).choices("abcdefghij", k=3000)), "a" * 2000]
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == [expected.encode_ordinary(t) for t in texts]
+    assert vocabulary.decode(ids).to_pylist() == [t.encode() for t in texts]
+
+
 def test_chat_reads_back_what_it_formatted(spark):
     # Made-up turns that hold the template's own marks and escapes.
     said = ["<|end|> \\<| <\\| \\\\", "</s>[INST] ok", "", None]

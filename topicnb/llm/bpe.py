@@ -27,28 +27,31 @@ from topicnb.llm.words import EXACT_VALUES, ragged, row_chunks, span_hashes, tex
 
 #: Pieces whose tokens a Python worker remembers; beyond that it starts afresh.
 MEMORY = 1_000_000
+#: Bytes of pieces that are merged at once, and tokens that are decoded at once.
+TOGETHER = 1 << 17
 
+#: Only the last token of each place is kept. A round returns the places of pieces that still merge; the one gone has no token.
 MERGE = """
-WITH RECURSIVE state(step, piece, pos, token, next_token, next_pos, merged) AS (
-    SELECT 0, piece, pos, token, next_token, next_pos, merged
+WITH RECURSIVE state(piece, pos, token, next_pos, merged) USING KEY (piece, pos) AS (
+    SELECT piece, pos, token, next_pos, merged
     FROM (SELECT *, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos FROM bytes WINDOW w AS (PARTITION BY piece ORDER BY pos))
     LEFT JOIN merges ON a = token AND b = next_token
     UNION ALL
-    SELECT step + 1, piece, pos, token, next_token, next_pos, merged
+    SELECT piece, pos, token, next_pos, merged
     FROM (
-        SELECT step, piece, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
+        SELECT piece, pos, token, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos
         FROM (
-            SELECT s.step, s.piece, s.pos, CASE WHEN s.pos = best.pos THEN best.merged ELSE s.token END AS token
+            SELECT s.piece, s.pos, CASE s.pos WHEN best.pos THEN best.merged WHEN best.gone THEN NULL ELSE s.token END AS token
             FROM state s JOIN (
                 SELECT piece, min(merged) AS merged, arg_min(pos, merged::BIGINT << 32 | pos) AS pos, arg_min(next_pos, merged::BIGINT << 32 | pos) AS gone
                 FROM state WHERE merged IS NOT NULL GROUP BY piece
-            ) best ON s.piece = best.piece AND s.pos <> best.gone
+            ) best ON s.piece = best.piece AND s.token IS NOT NULL
         )
-        WINDOW w AS (PARTITION BY piece ORDER BY pos)
+        WINDOW w AS (PARTITION BY piece, token IS NULL ORDER BY pos)
     )
     LEFT JOIN merges ON a = token AND b = next_token
 )
-SELECT piece, token FROM state JOIN (SELECT piece, max(step) AS step FROM state GROUP BY piece) USING (piece, step) ORDER BY piece, pos
+SELECT piece, token FROM state WHERE token IS NOT NULL ORDER BY piece, pos
 """
 
 DECODE = """
@@ -128,7 +131,12 @@ class Vocabulary:
         self.tokens = np.zeros(0, np.int32)
 
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of tokens of each piece, and all tokens."""
+        """The number of tokens of each piece, and all tokens; a bounded number of bytes is merged at once."""
+        offsets = np.cumsum([0, *map(len, pieces)])
+        parts = [self.merge_together(pieces[a:b]) for a, b in row_chunks(offsets, TOGETHER)]
+        return np.concatenate([count for count, _ in parts]), np.concatenate([tokens for _, tokens in parts])
+
+    def merge_together(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [self.ranks.get(p, -1) for p in pieces]
         count, whole = np.ones(len(pieces), np.int64), np.array(found, np.int32)
         open_ = np.flatnonzero(whole < 0)
@@ -181,14 +189,15 @@ class Vocabulary:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of token ids; none for null. An id outside the vocabulary is an error."""
         count = np.array(ids.value_lengths().fill_null(0), np.int64)
-        row = np.repeat(np.arange(len(ids), dtype=np.int32), count)
         token = ids.flatten().to_numpy(zero_copy_only=False)
         if len(token) and not 0 <= token.min() <= token.max() < len(self.ranks):
             raise ValueError("token id outside the vocabulary")
-        self.db.register("tokens", pa.table({"text": row, "pos": np.arange(len(row)), "token": token}))
-        found = self.db.sql(DECODE).to_arrow_table()
-        out = np.full(len(ids), b"", object)
-        out[found["text"].to_numpy()] = found["bytes"].to_pylist()
+        out, offsets = np.full(len(ids), b"", object), np.append(0, np.cumsum(count))
+        for first, last in row_chunks(offsets, TOGETHER):
+            row = np.repeat(np.arange(first, last, dtype=np.int32), count[first:last])
+            self.db.register("tokens", pa.table({"text": row, "pos": np.arange(len(row)), "token": token[offsets[first] : offsets[last]]}))
+            found = self.db.sql(DECODE).to_arrow_table()
+            out[found["text"].to_numpy()] = found["bytes"].to_pylist()
         return pa.array(out, pa.binary())
 
 

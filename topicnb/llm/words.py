@@ -82,11 +82,11 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, counts) + np.arange(counts.sum())
 
 
-def row_chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First and last row of consecutive chunks of about ``CHUNK_BYTES``, or of one row."""
+def row_chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """First and last row of consecutive chunks of at most ``size`` (of the offsets' unit), or of one row."""
     first = 0
     while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield first, last
         first = last
 
