@@ -270,3 +270,13 @@ def test_lm_counts_every_token_once(monkeypatch):
     model.train(read, following)
     total = np.exp([model.log_probabilities(read[:1], np.full((1, lm.SPAN), s))[0, 0] for s in range(lm.SYMBOLS)]).sum()
     assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_toxicity_when_most_labels_are_toxic(spark):
+    rng = random.Random(13)
+    toxic = {k: k % 5 < 3 for k in range(400)}  # made-up insults mark the toxic texts
+    rows = [(k, prose(rng, 20) + (" zonkhead vilewretch" if t else " gentle meadow")) for k, t in toxic.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(t)) for k, t in toxic.items() if k < 300], "doc_id long, toxic int")
+    found = {r.doc_id: r.found["score"] for r in toxicity.with_toxicity(docs, labels, "found").collect()}
+    assert all((found[k] >= 0.3) == t for k, t in toxic.items())

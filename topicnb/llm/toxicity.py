@@ -25,7 +25,7 @@ LENGTHS = (4, 6)
 MAX_LABELLED, MAX_TERMS = 30_000, 2_000
 #: Terms must be this many standard deviations more frequent in toxic texts than by chance.
 LEAST_DEVIATION = 5.0
-#: The share of toxic texts among those with a term must be this many times the share among all.
+#: A term must be this many times as frequent in toxic texts as in the others.
 #: Without it, the more labelled texts there are, the more everyday terms would be chosen.
 LEAST_LIFT = 2.0
 NEIGHBOURS, BLOCK = 15, 64
@@ -116,7 +116,7 @@ def learned(labelled: DataFrame) -> dict:
     share = toxic / max(total, 1)
     counts = labelled.mapInArrow(count_terms, "term long, texts long, toxic long").groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     deviation = (F.col("toxic") - share * F.col("texts")) / F.sqrt(F.greatest(share * (1 - share) * F.col("texts"), F.lit(1e-9)))
-    chosen = counts.withColumn("deviation", deviation).where((F.col("deviation") >= LEAST_DEVIATION) & (F.col("toxic") >= LEAST_LIFT * share * F.col("texts"))).orderBy(F.desc("deviation"), "term").limit(MAX_TERMS).toArrow()
+    chosen = counts.withColumn("deviation", deviation).where((F.col("deviation") >= LEAST_DEVIATION) & (F.col("toxic") * (total - toxic) >= LEAST_LIFT * (F.col("texts") - F.col("toxic")) * toxic)).orderBy(F.desc("deviation"), "term").limit(MAX_TERMS).toArrow()
     known = chosen["term"].to_numpy().astype(np.uint64)
     order = np.argsort(known)
     known, idf = known[order], np.log((1 + total) / chosen["texts"].to_numpy()[order])
