@@ -1,6 +1,8 @@
 """Operators on text against brute-force versions, over small made-up rows with nulls, copies and empty texts."""
 
+import collections
 import itertools
+import math
 import os
 import random
 import re
@@ -245,12 +247,13 @@ def test_block_search_equals_a_full_one():
         assert vectors[index.ids[near]] @ vector == pytest.approx(cosines, abs=1e-5)
 
 
-def test_lm_scores_unseen_texts_of_the_same_kind_higher(monkeypatch):
+def test_lm_scores_unseen_texts_of_the_same_kind_higher(spark, monkeypatch):
     monkeypatch.setattr(lm, "STEPS", 30)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     rng = random.Random(5)
-    model = lm.trained([prose(rng, 80) for _ in range(40)], ranks)
+    learn = spark.createDataFrame([(k, prose(rng, 80)) for k in range(60)], "doc_id long, text string")
+    model = lm.trained(learn, spark.sparkContext.broadcast(ranks))
     text = prose(rng, 80)
     mixed = "".join(rng.sample(text, len(text)))
     one, other, again, nothing = lm.text_scores([text, mixed, text, None], model, ranks)
@@ -266,12 +269,30 @@ def test_lm_counts_every_token_once(monkeypatch):
     symbols = rng.integers(2, 9, count.sum())
     read, following, text = lm.spans(symbols, count)
     assert following[following >= 0].tolist() == symbols.tolist()
-    model = lm.Attention(lm.recent(read)[following >= 0], following[following >= 0])
+    past, known = lm.recent(read)[following >= 0], following[following >= 0]
+    model = lm.Attention([np.unique(lm.Attention.run(past, size)) for size in (2, 3)])
+    cells = np.concatenate([np.ravel(place).astype(int) for place in model.places(past, known)])
+    model.learn(np.bincount(cells, minlength=model.size * lm.SYMBOLS))
     model.train(read, following)
     total = np.exp([model.log_probabilities(read[:1], np.full((1, lm.SPAN), s))[0, 0] for s in range(lm.SYMBOLS)]).sum()
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_lm_baseline_and_odd_tables(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(lm, "STEPS", 3)
+    learned = [k for k in range(len(texts)) if k % 3]
+    words = [(t or "").translate({c: c + 32 for c in range(65, 91)}).split() + [None] for t in texts]
+    counts = collections.Counter(w for k in learned for w in words[k])
+    size = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    found = {r.doc_id: r for r in lm.scored(docs, F.col("doc_id") % 3 != 0).collect()}
+    for k, own in enumerate(words):
+        r = found[k]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (k not in learned, len(own), sum(counts[w] > 0 for w in own), sum(counts.values()))
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / size) for w in own)) and math.isfinite(r.score) and r.score < 0
+    assert lm.scored(empty(docs), F.lit(True)).count() == 0
+    assert all(math.isfinite(r.score) for r in lm.scored(docs.where("doc_id < 3"), F.lit(False)).collect())
+
+
 def test_toxicity_when_most_labels_are_toxic(spark):
     rng = random.Random(13)
     toxic = {k: k % 5 < 3 for k in range(400)}  # made-up insults mark the toxic texts
