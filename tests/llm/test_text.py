@@ -76,6 +76,14 @@ def test_documents_without_an_id_leave_the_others_linked(spark):
     assert sorted(r.doc_id or 0 for r in jaccard.one_of_each(docs).collect()) == [0, 0, 1, 3]
 
 
+def test_repeated_rows_count_once(spark):
+    rng = random.Random(14)
+    one, two = prose(rng, 60), prose(rng, 60)
+    docs = spark.createDataFrame([(1, one), (1, one), (2, one), (3, two), (3, two)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_shingles, r.component_id) for r in jaccard.similar_documents(docs).collect())
+    assert found == [(1, 56, 1), (1, 56, 1), (2, 56, 1), (3, 56, 3), (3, 56, 3)]
+
+
 def test_passages(spark, docs, texts, monkeypatch):
     items = [(7, " ".join(texts[2].upper().split()[5:20])), (8, "one two"), (9, None), (10, "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

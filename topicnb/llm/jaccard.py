@@ -101,6 +101,13 @@ def count_bucket(rows: pa.Table) -> pa.Table:
         ids.append(own)
         before += len(own)
     grams, owner, ids = np.concatenate(grams), np.concatenate(owner), np.concatenate(ids)
+    names, number = np.unique(ids, return_inverse=True)
+    if len(names) < len(ids):  # rows with the same id
+        ids, owner = names, number[owner]
+        order = np.lexsort((owner, grams))
+        grams, owner = grams[order], owner[order]
+        new = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))
+        grams, owner = grams[new], owner[new]
     gram, number, count = np.unique(grams, return_inverse=True, return_counts=True)
     shared = np.bincount(owner, weights=count[number] > 1, minlength=len(ids)).astype(np.int64)
     often = np.flatnonzero(count >= FREQUENT)
