@@ -48,6 +48,22 @@ def test_feed_deduplicates_across_restarts(spark, scratch):
     assert hourly == {(9, "CCAT"): 1, (9, "MCAT"): 1, (10, "GCAT"): 1, (9, "GCAT"): 1, (12, "CCAT"): 1}
 
 
+def test_hourly_counts_stay_spread_over_tasks(spark, scratch, monkeypatch):
+    written, write = [], feed.store.write_batch
+
+    def keep(df, base, batch_id):
+        written.append(df)
+        return write(df, base, batch_id)
+
+    monkeypatch.setattr(feed.store, "write_batch", keep)
+    preds = spark.createDataFrame([(k, T0 + dt.timedelta(hours=k), "CCAT", "CCAT", -1.0) for k in range(20)], feed.FEED_PREDICTIONS)
+    feed.commit_feed_batch(preds, feed.FeedOutputs(scratch), 0)
+    assert len(written) == 3
+    assert not any("Coalesce 1" in df._jdf.queryExecution().executedPlan().toString() for df in written)
+    assert written[-1].rdd.getNumPartitions() == 1
+    assert feed.hourly_volume(spark, scratch).count() == 20
+
+
 def test_landing_files_match_batch(spark, scratch):
     land = f"{scratch}/land"
     fx.lines(spark, fx.TEST[:2], "/c/one.txt").coalesce(1).write.parquet(f"{land}/one")

@@ -115,10 +115,11 @@ def commit_feed_batch(preds: DataFrame, outputs: FeedOutputs, batch_id: int,
     tally = (ev.mark_hits(scored.filter(F.col("labels").isNotNull()), rule)
              .agg(F.count_if("hit").cast("long").alias("correct"),
                   F.count(F.lit(1)).cast("long").alias("total")))
-    store.write_batch(tally.coalesce(1), outputs.accuracy, batch_id)
+    store.write_batch(tally, outputs.accuracy, batch_id)
     hourly = (scored.groupBy(utc_hour("published_at").alias("hour_start"), "predicted")
               .agg(F.count(F.lit(1)).cast("long").alias("articles")))
-    store.write_batch(hourly.coalesce(1), outputs.hourly, batch_id)
+    # A coalesce would run the counting of all partitions in one task, which keeps the memory of each.
+    store.write_batch(hourly.repartition(1), outputs.hourly, batch_id)
 
 
 def classify_feed(spark: SparkSession, source: str, model: Model, output: str, checkpoint: str,
