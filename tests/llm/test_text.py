@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -66,6 +67,19 @@ def test_similar_documents(docs, texts):
     assert jaccard.similar_documents(empty(docs)).count() == 0
 
 
+def test_linked_documents_share_a_key_and_common_phrases_hardly_ever():
+    rng = np.random.default_rng(3)
+    keys = lambda grams: set(jaccard.document_keys(np.zeros(len(grams), int), np.sort(grams))[1])
+    draw = lambda n: rng.integers(1, 1 << 63, n, dtype=np.uint64) * np.uint64(2)
+    for size in [*range(1, 60), 100, 300, 1000] * 8:
+        both, own = draw(size), draw(size // 4)
+        at = rng.integers(0, len(own) + 1)
+        assert keys(np.append(both, own[:at])) & keys(np.append(both, own[at:])), size
+    common = draw(10)
+    documents = [keys(np.append(common, draw(990))) for _ in range(40)]
+    assert sum(bool(a & b) for a, b in itertools.combinations(documents, 2)) < 20
+
+
 def test_documents_without_an_id_leave_the_others_linked(spark):
     rng = random.Random(12)
     one, two = prose(rng, 60), prose(rng, 60)
