@@ -138,6 +138,24 @@ def test_similar_lines_all_meet(spark):
     assert found == later
 
 
+def test_lines_with_a_letter_changed_in_every_third_word_meet(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(40):
+        line = prose(rng, 30).split()
+        other = [w[:-1] + "x" if i % 3 == 0 else w for i, w in enumerate(line)]
+        rows += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(other))]
+    found = {r.doc_id for r in lines.deduplicated(spark.createDataFrame(rows, "doc_id long, text string"), "removed").where("removed > 0").collect()}
+    assert found <= set(range(1, 80, 2)) and len(found) >= 36
+
+
+def test_sifted_keeps_all_rows_with_the_hashes(spark):
+    rows = spark.range(2000).select("id", F.xxhash64("id").alias("hash"))
+    inside, others = lines.sifted(rows, rows.where("id % 10 = 0").select("hash"), "hash")
+    inside, others = ({r.id for r in part.collect()} for part in (inside, others))
+    assert inside >= set(range(0, 2000, 10)) and len(inside) < 220 and inside | others == set(range(2000)) and not inside & others
+
+
 def test_quality(spark, docs, texts):
     found = {r.doc_id: r for r in quality.judged(docs).collect()}
     for k, text in enumerate(texts):
