@@ -1,6 +1,7 @@
 """Operators on text against brute-force versions, over small made-up rows with nulls, copies and empty texts."""
 
 import collections
+import glob
 import itertools
 import math
 import os
@@ -9,12 +10,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from topicnb.llm import bpe, chat, decontaminate, html, jaccard, language, lines, lm, quality, toxicity
 from topicnb.llm.components import components
+from topicnb.session import shared_folder
 
 SYLLABLES = "an be cor du el fi gra hum is jo ka lu".split()
 
@@ -156,6 +159,43 @@ def test_sifted_keeps_all_rows_with_the_hashes(spark):
     assert inside >= set(range(0, 2000, 10)) and len(inside) < 220 and inside | others == set(range(2000)) and not inside & others
 
 
+def scratch_tables(spark):
+    return set(glob.glob(shared_folder(spark).removeprefix("file:") + "/topicnb/*/*"))
+
+
+@pytest.mark.parametrize("job", [jaccard.one_of_each, lines.without_repeated_lines, quality.good_documents, components])
+def test_only_the_table_of_the_result_stays(spark, docs, job):
+    before = scratch_tables(spark)
+    rows = job(docs if job is not components else spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    assert len(scratch_tables(spark) - before) == 1
+    rows.collect()
+
+
+def test_documents_with_a_partner_stay_open(spark):
+    rng, rows = random.Random(9), []
+    for k in range(60):  # 4 of n + 4 n-grams differ on either side
+        words = prose(rng, rng.randint(40, 90)).split()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join([*words[:-4], *prose(rng, 4).split()])), (1000 + k, prose(rng, 60))]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    found = {r.id: r.open for r in jaccard.documents_with_counts(docs, 7).collect()}
+    assert all(found[k] for k in range(120)) and not any(found[1000 + k] for k in range(60))
+
+
+def test_few_rows_count_the_shared_ngrams_of_many_copies():
+    batch = pa.record_batch([pa.array(range(300)), pa.array([prose(random.Random(1), 200)] * 300)], ["id", "text"])
+    dealt = pa.Table.from_batches(jaccard.dealt_grams(1)([batch]))
+    shared = jaccard.shared_grams(dealt.filter(pc.is_valid(dealt["bucket"])))
+    assert len(shared) == 1
+    counted = pa.concat_tables([dealt.filter(pc.is_null(dealt["bucket"])).select(["batch", "owner", "documents"]), shared], promote_options="default")
+    assert jaccard.open_documents(counted)["open"].to_pylist() == [True] * 300
+
+
+def test_texts_of_one_id_count_their_different_ngrams(spark):
+    rows = [(1, "a b c d e f"), (1, "b c d e f g"), (1, "b c d e f g"), (2, "a b")]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles) for r in found) == [(1, 3)] * 3 + [(2, 1)]
+
+
 def test_quality(spark, docs, texts):
     found = {r.doc_id: r for r in quality.judged(docs).collect()}
     for k, text in enumerate(texts):
