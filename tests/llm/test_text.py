@@ -15,7 +15,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from topicnb.llm import bpe, chat, decontaminate, html, jaccard, language, lines, lm, quality, toxicity
+from topicnb.llm import bpe, chat, decontaminate, html, jaccard, language, lines, lm, phrases, quality, toxicity
 from topicnb.llm.components import components
 from topicnb.session import shared_folder
 
@@ -163,7 +163,7 @@ def scratch_tables(spark):
     return set(glob.glob(shared_folder(spark).removeprefix("file:") + "/topicnb/*/*"))
 
 
-@pytest.mark.parametrize("job", [jaccard.one_of_each, lines.without_repeated_lines, quality.good_documents, components])
+@pytest.mark.parametrize("job", [jaccard.one_of_each, lines.without_repeated_lines, quality.good_documents, phrases.phrases, components])
 def test_only_the_table_of_the_result_stays(spark, docs, job):
     before = scratch_tables(spark)
     rows = job(docs if job is not components else spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))

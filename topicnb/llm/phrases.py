@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicnb.llm.columns import saved, table
+from topicnb.llm.columns import saved, stored, table
 from topicnb.llm.jaccard import pack, unpack
 from topicnb.llm.words import BASE, LOWER, Words, mix, ragged, split_words
 
@@ -155,7 +155,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
         shards = docs.select("text").mapInArrow(count_runs(sieves, bits), "shard int, counters binary, counts binary")
         shards = shards.repartition("shard").sortWithinPartitions("shard").mapInArrow(frequent_runs(bits), "shard int, bits binary")
         sieve = np.zeros((1 << SHARD_BITS, 1 << (bits - SHARD_BITS - 3)), np.uint8)
-        for row in shards.toLocalIterator():
+        for row in saved(shards, "sieves").toLocalIterator():
             sieve[row["shard"]] = np.frombuffer(row["bits"], np.uint8)
         sieves = spark.sparkContext.broadcast([*sieves.value, sieve.ravel()])
     windows = docs.select("text", "lang").mapInArrow(windows_of(sieves, bits), ", ".join(f"{c} string" for c in ["lang", *WORDS]) + ", n long")
@@ -164,6 +164,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     return counts.select("lang", phrase.alias("phrase"), "f").where(~F.array_contains("phrase", ""))
 
 
+@stored("phrases")
 def phrases(docs: DataFrame, text: str = "text", lang: str = "lang", best: int = BEST) -> DataFrame:
     """The best phrases of two to ``LONGEST`` words of each language (null: ``und``).
 
