@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicnb.llm.columns import fresh_name, let, saved, sifted, stored, table, words
+from topicnb.llm.columns import drop, fresh_name, let, saved, sifted, stored, table, words
 
 #: A line is boilerplate if more than this many different documents of its host hold it.
 MAX_DOCUMENTS = 20
@@ -121,11 +121,13 @@ def judged(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: st
     once = found.groupBy("key").agg(F.first(F.struct("host", F.col("chars").alias("total"), "lines")).alias("d"))
     lines = once.select("key", "d.host", "d.total", F.explode("d.lines").alias("x")).groupBy("key", "x.line").agg(
         F.first("host").alias("host"), F.first("total").alias("total"), F.sum("x.chars").alias("chars"), F.min("x.runs").alias("runs"))
-    lines = saved(lines, "quality-lines")
+    lines, wide = saved(lines, "quality-lines"), found
+    found = saved(wide.drop("lines", "host"), "quality")
+    drop(wide)
     held = lines.join(boilerplate(lines), ["host", "line"]).groupBy("key").agg(F.sum("chars").alias("gone"), F.collect_set("line").alias("boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = 1 - F.col("gone") / F.greatest("chars", F.lit(1))
-    out = found.drop("lines", "host").join(held, "key", "left").withColumn("base_failed", failed)
+    out = found.join(held, "key", "left").withColumn("base_failed", failed)
     return out.withColumns({
         "kept": ~failed & (F.coalesce(left, F.lit(1)) >= LEAST_LEFT),
         "boilerplate": F.coalesce("boilerplate", F.array().cast("array<bigint>")),
