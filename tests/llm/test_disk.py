@@ -1,6 +1,6 @@
 """Tables and shuffles that operators on text keep on disk at once."""
 
-from topicnb.llm import quality
+from topicnb.llm import lines, quality
 
 
 def test_measured_lines_are_stored_once(spark, monkeypatch):
@@ -12,3 +12,14 @@ def test_measured_lines_are_stored_once(spark, monkeypatch):
     monkeypatch.setattr(quality, "boilerplate", lambda rows: left.extend(t.columns for t in tables if all(t is not d for d in dropped)) or boilerplate(rows))
     assert quality.judged(spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string")).count() == 30
     assert left and all("lines" not in columns for columns in left)
+
+
+def test_line_pairs_are_compared_in_parts(spark, monkeypatch):
+    texts = [f"the number {k} begins a line of several words\nthe number {k} begins a line of several wards" for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    places = spark.createDataFrame([(2 * k + j, (k, k, j)) for k in range(40) for j in (0, 1)], "line long, first struct<id: long, key: long, pos: int>")
+    pairs = spark.createDataFrame([(2 * k + 1 - k % 2, 2 * k + k % 2) for k in range(40)], "a long, b long")
+    counted, union = [], lines.reduce
+    monkeypatch.setattr(lines, "reduce", lambda add, tables: counted.extend(t.count() for t in tables) or union(add, tables))
+    assert lines.similar(pairs, places, docs).count() == 40
+    assert sum(counted) == 40 and max(counted) < 40
